@@ -17,6 +17,11 @@ from starlayer.operators.checks import catalog_audit as audit_catalog
 from starlayer.operators.checks import preview_rows, readback_check as compare_readback
 from starlayer.operators.checks import typing_report as type_report
 from starlayer.operators.profile import null_profile, null_profile_long
+from starlayer.plans import form as form_plan
+from starlayer.plans import graphs as graph_plan
+from starlayer.plans import matches as match_plan
+from starlayer.plans import quality as quality_plan
+from starlayer.plans import season_stats as stats_plan
 from starlayer.plans import warehouse as wh
 from starlayer.session import new_work_root, shared_dir
 from starlayer.sources.tables import TableStore
@@ -245,3 +250,283 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ match results
+
+
+def _raw_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "match_results")
+
+
+def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_plan.clean_matches(_raw_results(spark, source_dir))
+
+
+def match_results_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid current match results: one latest valid delivery per match."""
+    return _clean(spark, source_dir)
+
+
+def results_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes failing result rows with reasons to a quarantine table and only valid
+    rows to the silver results table; returns the stored quarantine."""
+    raw = _raw_results(spark, source_dir)
+    store = TableStore(new_work_root(spark, "results-quarantine"))
+    checked = match_plan.with_reason(raw)
+    valid_raw = checked.filter(F.col("reason").isNull()).select(*match_plan.RAW_COLUMNS)
+    store.replace(wh.silver_results(wh.bronze_results(valid_raw)), "silver", "resultados")
+    return store.replace(match_plan.quarantine(raw), "quarantine", "resultados")
+
+
+def standings_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes standings rows that cannot be typed, with the failing column, and returns them."""
+    store = TableStore(new_work_root(spark, "standings-quarantine"))
+    q = quality_plan.standings_quarantine(read_source(spark, source_dir, "standings"))
+    return store.replace(q, "quarantine", "brasileirao")
+
+
+def match_results_exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match results without rows repeating another in every column."""
+    return match_plan.exact_dedup(_raw_results(spark, source_dir))
+
+
+def fixture_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ordered (home, away) pairing delivered, with its row count."""
+    return match_plan.fixture_pairs(_raw_results(spark, source_dir))
+
+
+def dim_fixture_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense ordered bigint keys for all distinct home-away pairings."""
+    return match_plan.fixture_keys(_raw_results(spark, source_dir))
+
+
+def dim_match_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match-day dimension over the typed results, keyed in date order."""
+    silver = wh.silver_results(wh.bronze_results(_raw_results(spark, source_dir)))
+    return match_plan.match_date_dimension(silver)
+
+
+def silver_results_legacy_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original day-minute-year date reading beside the corrected one."""
+    return match_plan.legacy_dates(wh.bronze_results(_raw_results(spark, source_dir)))
+
+
+def results_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: rows, valid rows, match-day span and arrival span."""
+    return match_plan.file_audit(_raw_results(spark, source_dir))
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season: rows, rows arriving more than seven days after the match, longest delay."""
+    return match_plan.late_arrivals(_raw_results(spark, source_dir))
+
+
+# The moment splitting the initial load from the merged deliveries.
+MERGE_CUTOFF = "2015-01-01 00:00:00"
+
+
+def results_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads results received before the cutoff, then merges later deliveries as upserts."""
+    raw = _raw_results(spark, source_dir)
+    store = TableStore(new_work_root(spark, "results-merge"))
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
+    initial = store.replace(match_plan.clean_matches(raw.filter(F.col("received_at") < cutoff)), "gold", "partidas_v0")
+    merged = match_plan.merge_matches(initial, raw.filter(F.col("received_at") >= cutoff))
+    return store.replace(merged, "gold", "partidas_v1")
+
+
+# ------------------------------------------------------------ season statistics
+
+
+def standings_from_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season standings per club computed from the match results."""
+    return stats_plan.standings_from_results(_clean(spark, source_dir))
+
+
+def season_ranking_recomputed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places within each season from the computed standings."""
+    return stats_plan.season_ranking(stats_plan.standings_from_results(_clean(spark, source_dir)))
+
+
+def home_away_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home and away matches and points per club and season."""
+    return stats_plan.home_away_split(_clean(spark, source_dir))
+
+
+def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record of every pair of clubs that met, regardless of venue."""
+    return stats_plan.head_to_head(_clean(spark, source_dir))
+
+
+def goals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches, results and goals per calendar month."""
+    return stats_plan.goals_by_month(_clean(spark, source_dir))
+
+
+def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches, average goals and home-win share per ISO weekday."""
+    return stats_plan.weekday_profile(_clean(spark, source_dir))
+
+
+def biggest_wins_top10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most lopsided wins of each season."""
+    return stats_plan.biggest_wins(_clean(spark, source_dir), 10)
+
+
+def busiest_clubs_top20(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty clubs with the most matches and their share of all matches."""
+    return stats_plan.busiest_clubs(_clean(spark, source_dir), 20)
+
+
+def approx_frequent_clubs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs taking part in at least one percent of all matches."""
+    return stats_plan.frequent_clubs(_clean(spark, source_dir), 0.01)
+
+
+def approx_distinct_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated number of different opponents per club."""
+    return stats_plan.distinct_opponents(_clean(spark, source_dir))
+
+
+def approx_goal_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of goals per match, per season."""
+    return stats_plan.goal_quantiles(_clean(spark, source_dir))
+
+
+def _silver_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh.silver_standings(wh.bronze_standings(read_source(spark, source_dir, "standings")))
+
+
+def _silver_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh.silver_teams(wh.bronze_teams(read_source(spark, source_dir, "teams")))
+
+
+def title_winners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs placed first in each season of the published standings."""
+    return stats_plan.title_winners(_silver_standings(spark, source_dir))
+
+
+def season_participation_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each club's first and last season and the seasons missing between them."""
+    return stats_plan.participation_gaps(_silver_standings(spark, source_dir))
+
+
+def points_pivot_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points per club, one column per season 2003 to 2024."""
+    return stats_plan.points_pivot(_silver_standings(spark, source_dir))
+
+
+def standings_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standings rows whose games, points or goal difference contradict each other."""
+    return stats_plan.consistency_failures(_silver_standings(spark, source_dir))
+
+
+def standings_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(season, team) pairs with several standings rows, and whether they agree."""
+    return stats_plan.duplicate_keys(read_source(spark, source_dir, "standings"))
+
+
+def standings_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published standings against standings computed from match results."""
+    computed = stats_plan.standings_from_results(_clean(spark, source_dir))
+    return stats_plan.reconciliation(_silver_standings(spark, source_dir), computed)
+
+
+# ------------------------------------------------------------ club sequences
+
+
+def cumulative_points_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each club's running points total through each season, by match day."""
+    return form_plan.cumulative_points(_clean(spark, source_dir))
+
+
+def rolling_form_last5(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points over each match and the club's four previous matches."""
+    return form_plan.rolling_form(_clean(spark, source_dir), 5)
+
+
+def unbeaten_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each club's longest run of matches without defeat."""
+    return form_plan.unbeaten_streaks(_clean(spark, source_dir))
+
+
+def played_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected groups of clubs linked by the matches they played."""
+    return graph_plan.played_components(_clean(spark, source_dir))
+
+
+def win_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random-walk score of each club over the graph of wins."""
+    return graph_plan.win_rank(_clean(spark, source_dir))
+
+
+# ------------------------------------------------------------ data quality
+
+
+def unknown_team_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Club names in standings, results or logos that match no club exactly."""
+    return quality_plan.unknown_team_refs(
+        read_source(spark, source_dir, "teams"), read_source(spark, source_dir, "standings"),
+        _raw_results(spark, source_dir), read_source(spark, source_dir, "team_logos"),
+    )
+
+
+def team_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs with several states, regions or logo links."""
+    return quality_plan.attribute_conflicts(
+        read_source(spark, source_dir, "teams"), read_source(spark, source_dir, "team_logos")
+    )
+
+
+def logo_link_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each club's logo links with the first problem found, if any."""
+    return quality_plan.logo_link_check(read_source(spark, source_dir, "team_logos"))
+
+
+def shared_stadiums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stadiums listed as home ground by more than one club."""
+    return quality_plan.shared_stadiums(read_source(spark, source_dir, "teams"))
+
+
+def region_state_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs per region and state, with region subtotals and a total."""
+    return quality_plan.region_state_rollup(_silver_teams(spark, source_dir))
+
+
+def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Silver inputs, the five dimensions and the fact, computed without writing."""
+    teams = _silver_teams(spark, source_dir)
+    standings = _silver_standings(spark, source_dir)
+    logos = read_source(spark, source_dir, "team_logos")
+    star = {
+        "teams": teams,
+        "standings": standings,
+        "dim_team": wh.dim_team(teams),
+        "dim_region": wh.dim_region(teams),
+        "dim_state": wh.dim_state(teams),
+        "dim_logo": wh.dim_logo(logos),
+        "dim_season": wh.dim_season(standings),
+    }
+    star["fact"] = wh.fact_standings(standings, star["dim_team"], star["dim_region"], star["dim_state"],
+                                     star["dim_logo"], star["dim_season"])
+    return star
+
+
+def fact_dropped_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed standings rows that yield no fact row, with the reason."""
+    s = _star(spark, source_dir)
+    return quality_plan.fact_dropped_standings(s["standings"], s["dim_team"], s["dim_region"],
+                                               s["dim_state"], s["dim_logo"])
+
+
+def region_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs, fact rows and points of the published fact per region and season."""
+    s = _star(spark, source_dir)
+    return quality_plan.region_season_summary(s["fact"].dropDuplicates(), s["dim_region"].dropDuplicates())
+
+
+def club_age_at_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each club's age at every season it appears in the published fact."""
+    s = _star(spark, source_dir)
+    return quality_plan.club_age_at_season(s["fact"].dropDuplicates(), s["teams"])
