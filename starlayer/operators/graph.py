@@ -2,8 +2,9 @@
 
 Each round is a join of edges with the current vertex values and a grouped
 aggregate, so a vertex with many edges is split by the adaptive skew join and
-combined map-side. The vertex values are checkpointed every round so the
-lineage stays short and a lost executor recomputes one round, not all.
+combined map-side. A round is cached and measured by one small aggregate (its
+only action); every few rounds the vertex values are written to the
+shared folder, which cuts the lineage and bounds what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -11,73 +12,117 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.operators.keys import dense_key
+from starlayer.session import materialize
+
+CHECKPOINT_EVERY = 5
+
+
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    if round_no % CHECKPOINT_EVERY == 0:
+        return materialize(df, "round")
+    return df.cache()
+
+
+def vertex_ids(vertices: DataFrame) -> DataFrame:
+    """(v, id): dense bigint ids in vertex order, so the smallest id is the smallest vertex."""
+    return dense_key(vertices.select("v").distinct(), ["v"], "id", key_type="bigint")
+
+
+def _to_ids(edges: DataFrame, ids: DataFrame, *extra: str) -> DataFrame:
+    s = ids.select(F.col("v").alias("src"), F.col("id").alias("s"))
+    d = ids.select(F.col("v").alias("dst"), F.col("id").alias("d"))
+    return edges.join(s, "src").join(d, "dst").select("s", "d", *extra)
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label each vertex with the smallest vertex reachable from it.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` and is
-    treated as undirected. Returns (v, component). Minimum labels spread one
-    hop per round until no label changes.
+    treated as undirected. Returns (v, component). Vertices get dense ids in
+    their own order, so rounds aggregate and join longs. Each round every
+    vertex takes the smallest label among itself and its neighbours, then
+    jumps to the label of its label, so labels travel ever longer paths.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        updated = (
-            labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint(eager=True)
+    ids = vertex_ids(vertices)
+    e = _to_ids(edges, ids)
+    both = materialize(e.unionByName(e.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct(), "edges")
+    labels = ids.select(F.col("id").alias("v"), F.col("id").alias("label"))
+    for round_no in range(1, max_rounds + 1):
+        offered = both.join(labels.withColumnRenamed("v", "s"), "s").groupBy(F.col("d").alias("v")).agg(
+            F.min("label").alias("offer")
+        )
+        hop = labels.join(offered, "v", "left").select(
+            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
+        jump = hop.select(F.col("v").alias("l"), F.col("label").alias("jumped"))
+        updated = hop.join(jump, hop["label"] == jump["l"], "left").select(
+            "v", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old"
+        )
+        updated = _keep(updated, round_no)
+        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
+        previous, labels = labels, updated.select("v", "label")
+        previous.unpersist()
         if changed == 0:
             break
-    return labels.select("v", F.col("label").alias("component"))
+    names = ids.select(F.col("id").alias("v"), F.col("v").alias("name"))
+    comp = names.select(F.col("v").alias("label"), F.col("name").alias("component"))
+    return labels.join(names, "v").join(comp, "label").select(F.col("name").alias("v"), "component")
 
 
 def random_walk_scores(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_rounds: int = 500,
+    tolerance: float = 1e-7,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Stationary scores of a random walk with restarts (PageRank).
 
     ``vertices`` has ``v``; ``edges`` has ``src``, ``dst`` and ``weight``.
     r(v) = (1 - d) / N + d * (sum over u->v of r(u) w(u,v) / W(u) + D / N), with
     D the total score of vertices without outgoing weight. Rounds stop when no
-    score moves by more than ``tolerance`` relative to its value. Scalars (N,
-    D and the largest change) are single values per round.
+    score moves by more than ``tolerance`` relative to its value, which bounds
+    the remaining relative error by about tolerance * d / (1 - d). N, D and
+    the largest change are single values per round.
     """
-    verts = vertices.select("v").distinct().checkpoint(eager=True)
-    n = verts.count()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    links = (
-        edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
-        .join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
-        .checkpoint(eager=True)
+    ids = vertex_ids(vertices)
+    n = ids.count()
+    e = _to_ids(edges, ids, "weight")
+    out_weight = e.groupBy("s").agg(F.sum("weight").alias("out_weight"))
+    links = materialize(
+        e.groupBy("s", "d").agg(F.sum("weight").alias("pair_weight"))
+        .join(out_weight, "s")
+        .select(F.col("s").alias("src"), F.col("d").alias("dst"),
+                (F.col("pair_weight") / F.col("out_weight")).alias("p")),
+        "links",
+    )
+    senders = links.select(F.col("src").alias("v")).distinct().withColumn("has_out", F.lit(True))
+    scores = materialize(
+        ids.select(F.col("id").alias("v")).join(senders, "v", "left").select(
+            "v", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out")
+        ),
+        "scores",
     )
-    has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    scores = verts.select("v", F.lit(1.0 / n).alias("r")).join(has_out, "v", "left").select(
-        "v", "r", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        dangling = scores.filter(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-        flow = links.join(scores.select(F.col("v").alias("src"), "r"), "src").groupBy("dst").agg(
+    dangling = scores.filter(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
+    for round_no in range(1, max_rounds + 1):
+        flow = links.join(scores.select(F.col("v").alias("src"), "r"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.col("r") * F.col("p")).alias("inflow")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (
-            scores.join(flow.withColumnRenamed("dst", "v"), "v", "left")
-            .select("v", "has_out", F.col("r").alias("old"),
-                    (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"))
-            .checkpoint(eager=True)
+        updated = scores.join(flow, "v", "left").select(
+            "v", "has_out", F.col("r").alias("old"),
+            (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"),
         )
-        change = updated.select(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
-        scores = updated.select("v", "r", "has_out")
-        if change is None or change < tolerance:
+        updated = _keep(updated, round_no)
+        stats = updated.agg(
+            F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        previous, scores = scores, updated.select("v", "r", "has_out")
+        previous.unpersist()
+        dangling = stats["dangling"]
+        if stats["change"] is None or stats["change"] < tolerance:
             break
-    return scores.select("v", F.col("r").alias("score"))
+    names = ids.select(F.col("id").alias("v"), F.col("v").alias("name"))
+    return scores.join(names, "v").select(F.col("name").alias("v"), F.col("r").alias("score"))

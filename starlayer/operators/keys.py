@@ -2,8 +2,8 @@
 
 A global ``row_number`` window moves every value into one task. Instead the
 values are range-partitioned and sorted by the cluster, each row is tagged with
-its partition and position, and the result is checkpointed so that the
-sampled range boundaries cannot move between evaluations. One count per
+its partition and position, and the result is written once to the shared
+folder so that the sampled range boundaries cannot move between evaluations. One count per
 partition (a list bounded by the partition count, not by the data) gives each
 partition its offset.
 """
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.session import materialize
+
 PID = "__pid"
 MID = "__mid"
 INT_MAX = 2**31 - 1
@@ -30,13 +32,13 @@ def _order(cols: Sequence[Column | str]) -> list[Column]:
 def tag_sorted(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows across the cluster and tag each with partition id and position.
 
-    The result is checkpointed, so later reads see the same tags.
+    The result is materialized, so later reads see the same tags.
     """
     ordered = df.orderBy(*_order(order))
     tagged = ordered.select(
         "*", F.spark_partition_id().alias(PID), F.monotonically_increasing_id().alias(MID)
     )
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged, "sorted")
 
 
 def partition_offsets(tagged: DataFrame) -> tuple[list[int], int]:

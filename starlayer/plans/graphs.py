@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.operators.graph import connected_components, random_walk_scores
+from starlayer.session import materialize
 
 
 def played_components(clean: DataFrame) -> DataFrame:
     """Per club: the smallest club name in its connected group of opponents, and the group's size."""
+    clean = materialize(clean.select("home_team", "away_team").distinct(), "fixtures")
     teams = clean.select(F.col("home_team").alias("v")).unionByName(clean.select(F.col("away_team").alias("v")))
     edges = clean.select(F.col("home_team").alias("src"), F.col("away_team").alias("dst"))
     comp = connected_components(teams, edges)
@@ -19,6 +21,7 @@ def played_components(clean: DataFrame) -> DataFrame:
 
 def win_rank(clean: DataFrame, damping: float = 0.85) -> DataFrame:
     """Random-walk score per club over the graph of wins (loser -> winner, one per win)."""
+    clean = materialize(clean.select("home_team", "away_team", "home_goals", "away_goals"), "results")
     teams = clean.select(F.col("home_team").alias("v")).unionByName(clean.select(F.col("away_team").alias("v")))
     decisive = clean.filter(F.col("home_goals") != F.col("away_goals"))
     home_won = F.col("home_goals") > F.col("away_goals")

@@ -82,8 +82,17 @@ def latest_per_match(valid: DataFrame) -> DataFrame:
 
 
 def clean_matches(raw: DataFrame) -> DataFrame:
-    """The valid current match results: one latest valid delivery per match."""
-    return latest_per_match(valid_matches(raw))
+    """The valid current match results: one latest valid delivery per match.
+
+    Invalid rows are ranked after every valid delivery of their match instead
+    of being filtered first, so the text is typed once (a filter below the
+    window would re-evaluate the typing), and a match with only invalid rows
+    drops out with them. Only the best row per match and task is shuffled.
+    """
+    checked = with_reason(raw)
+    w = Window.partitionBy(*MATCH_KEY).orderBy(F.col("reason").isNotNull().asc(), *delivery_order())
+    ranked = checked.withColumn("__rank", F.row_number().over(w))
+    return ranked.filter((F.col("__rank") == 1) & F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def merge_matches(current: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,3 +49,17 @@ def local_session(app_name: str = "starlayer", cores: int = 8, partitions: int =
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write rows once as a Parquet table in the shared folder and read them back.
+
+    This fixes nondeterministic values (sampled range boundaries, row ids) and
+    cuts the lineage, like a reliable checkpoint, but stores columns in
+    Parquet instead of serialized rows, which is several times faster to
+    write and read.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
