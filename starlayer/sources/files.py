@@ -2,31 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    columns: Sequence[str] | None = None,
+    multiline: bool = True,
+) -> DataFrame:
     """Read delimited text with a header line, all columns as strings.
 
-    No schema is inferred and nothing is trimmed; quoted fields may hold the
-    separator, quotes (doubled) and line breaks. Empty fields become NULL.
+    No types are inferred and nothing is trimmed; quoted fields may hold the
+    separator and doubled quotes. Empty fields become NULL. Give ``columns``
+    (the header's names) to skip reading headers for the schema, and set
+    ``multiline`` False when no quoted field holds a line break, so large
+    files can be split across tasks.
     """
-    return (
+    reader = (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
-        .csv(path)
     )
+    if columns is not None:
+        reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
+    return reader.csv(path)
 
 
-def csv_scan_tagged(spark: SparkSession, path: str, sep: str = ";", file_column: str = "source_file") -> DataFrame:
+def csv_scan_tagged(
+    spark: SparkSession,
+    path: str,
+    sep: str = ";",
+    columns: Sequence[str] | None = None,
+    multiline: bool = False,
+    file_column: str = "source_file",
+) -> DataFrame:
     """Read every delimited file of a folder and tag each row with its file name."""
-    df = csv_scan(spark, path, sep)
+    df = csv_scan(spark, path, sep, columns, multiline)
     return df.withColumn(file_column, F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
