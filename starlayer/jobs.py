@@ -530,3 +530,20 @@ def club_age_at_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each club's age at every season it appears in the published fact."""
     s = _star(spark, source_dir)
     return quality_plan.club_age_at_season(s["fact"].dropDuplicates(), s["teams"])
+
+
+# ------------------------------------------------------------ models
+
+
+def team_strength_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attack and defence strengths per club and season (independent Poisson model)."""
+    from starlayer.plans import models
+
+    return models.team_strengths(_clean(spark, source_dir))
+
+
+def match_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out match outcome probabilities from both clubs' prior form."""
+    from starlayer.plans import models
+
+    return models.outcome_model(_clean(spark, source_dir))
