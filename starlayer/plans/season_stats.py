@@ -8,10 +8,11 @@ per group in each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.operators.sequence import running_totals
+from starlayer.session import materialize
 from starlayer.plans import sqltext
 
 # First and last season of the points pivot.
@@ -157,14 +158,26 @@ def matches_per_club(clean: DataFrame) -> DataFrame:
     return team_rows(clean).groupBy("team").agg(F.count(F.lit(1)).alias("matches"))
 
 
+def _club_counts(clean: DataFrame) -> tuple[DataFrame, Column]:
+    """Matches per club, written once, and the number of matches as a scalar.
+
+    Every match gives exactly two club rows, so the total is half their sum;
+    taking it from the small per-club table avoids a second pass over the
+    matches.
+    """
+    per_club = materialize(matches_per_club(clean), "club-matches")
+    total = per_club.select((F.sum("matches") / 2).alias("n")).scalar()
+    return per_club, total
+
+
 def busiest_clubs(clean: DataFrame, k: int = 20) -> DataFrame:
     """The k clubs with the most matches, with their share of all matches."""
-    total = clean.select(F.count(F.lit(1))).scalar()
-    top = matches_per_club(clean).orderBy(F.col("matches").desc(), F.col("team").asc()).limit(k)
+    per_club, total = _club_counts(clean)
+    top = per_club.orderBy(F.col("matches").desc(), F.col("team").asc()).limit(k)
     w = Window.orderBy(F.col("matches").desc(), F.col("team").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "team", "matches",
-        (F.col("matches") / F.lit(total)).alias("share"),
+        (F.col("matches") / total).alias("share"),
     )
 
 
@@ -174,9 +187,9 @@ def frequent_clubs(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     Shares are exact: counting per club is a map-side-combined aggregate, as
     cheap as a frequency sketch here and without its error.
     """
-    total = clean.select(F.count(F.lit(1))).scalar()
-    share = F.col("matches") / F.lit(total)
-    return matches_per_club(clean).filter(share >= min_share).select("team", share.alias("share_est"))
+    per_club, total = _club_counts(clean)
+    share = F.col("matches") / total
+    return per_club.select("team", share.alias("share_est")).filter(F.col("share_est") >= min_share)
 
 
 def distinct_opponents(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
