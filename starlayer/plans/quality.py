@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starlayer.plans import sqltext
+from starlayer.session import ship_by_value
 
 # Longest accepted logo link, in characters.
 MAX_LINK_LENGTH = 2048
@@ -26,6 +27,9 @@ def nfc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
+ship_by_value(__name__)
+
+
 def loose_name(name) -> F.Column:
     """A club name trimmed of spaces, in NFC form and lower case."""
     return F.lower(nfc(F.trim(name)))

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from starlayer.plans import matches as match_plan
-from starlayer.plans import season_stats
 from starlayer.plans.warehouse import bronze_results
+from starlayer.session import ship_by_value
 
 # Columns of one arriving results file.
 RESULT_FILE_SCHEMA = StructType(
@@ -85,62 +85,131 @@ def stream_daily_goals(spark: SparkSession, landing: str, table: str, checkpoint
     return _start(writer, available_now)
 
 
+# Signed changes of one club's season record, emitted when a match's best delivery changes.
+CONTRIBUTION_SCHEMA = ("season int, team string, played int, won int, draw int, loss int, "
+                       "goals int, goals_taken int")
+# The best valid delivery kept per match in the state store.
+BEST_DELIVERY_STATE = "received_us long, home_goals int, away_goals int, source_file string"
+
+
+def _contributions(season: int, home: str, away: str, hg: int, ag: int, sign: int) -> list[tuple]:
+    out = []
+    for team, scored, taken in ((home, hg, ag), (away, ag, hg)):
+        out.append((season, team, sign, sign * int(scored > taken), sign * int(scored == taken),
+                    sign * int(scored < taken), sign * scored, sign * taken))
+    return out
+
+
+def best_delivery_changes(key, batches, state):
+    """Keep one match's best valid delivery; emit retract and add rows when it changes.
+
+    Deliveries rank by later arrival, then more home goals, then more away
+    goals, then the smaller file name, as in the batch cleaning. A match has
+    few deliveries, so they are compared as plain tuples.
+    """
+    import pandas as pd
+
+    match_date, home, away = key
+    best = None
+    for pdf in batches:
+        arrived = pdf["received_at"].astype("datetime64[us]").astype("int64").tolist()
+        for delivery in zip(arrived, pdf["home_goals"].tolist(), pdf["away_goals"].tolist(),
+                            pdf["source_file"].tolist()):
+            if best is None or _rank(delivery) < _rank(best):
+                best = delivery
+    old = None
+    if state.exists:
+        kept = state.get
+        old = (int(kept[0]), int(kept[1]), int(kept[2]), str(kept[3]))
+        if _rank(old) <= _rank(best):
+            return
+    season = match_date.year
+    out = []
+    if old is not None:
+        out += _contributions(season, home, away, old[1], old[2], -1)
+    out += _contributions(season, home, away, int(best[1]), int(best[2]), 1)
+    state.update((int(best[0]), int(best[1]), int(best[2]), str(best[3])))
+    yield pd.DataFrame(out, columns=["season", "team", "played", "won", "draw", "loss", "goals", "goals_taken"])
+
+
+def _rank(delivery: tuple) -> tuple:
+    return (-delivery[0], -delivery[1], -delivery[2], delivery[3])
+
+
+ship_by_value(__name__)
+
+
+def contribution_changes(rows: DataFrame) -> DataFrame:
+    """Stream of signed record changes per (season, club) as matches' best deliveries change."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    valid = match_plan.with_reason(rows).filter(F.col("reason").isNull()).select(
+        *match_plan.MATCH_KEY, "home_goals", "away_goals", "source_file", "received_at"
+    )
+    return valid.groupBy(*match_plan.MATCH_KEY).applyInPandasWithState(
+        best_delivery_changes, CONTRIBUTION_SCHEMA, BEST_DELIVERY_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 class LeagueTableSink:
-    """foreachBatch target keeping current matches and the league table.
+    """foreachBatch target folding record changes into the league table.
 
-    Batch n reads the tables of the last committed batch, merges the arriving
-    rows into the current matches (a later valid delivery replaces a match's
-    row, exactly as in the batch merge) and writes both tables as version n,
-    then a marker committing n. A replayed batch rewrites the same version
-    from the same inputs, so replays and restarts give the same tables.
+    Batch n adds its changes, summed per (season, club), to the table of the
+    newest batch committed before n and writes the result as version n, then a
+    marker committing n. A replayed batch rewrites the same version from the
+    same inputs, so replays and restarts give the same table. Only the league
+    table (one row per season and club) is rewritten, never the matches.
     """
 
+    COLUMNS = ["played", "won", "draw", "loss", "goals", "goals_taken"]
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _path(self, what: str, version: int) -> str:
-        return f"{self.root}/{what}/v{version:012d}"
+    def _path(self, version: int) -> str:
+        return f"{self.root}/league/v{version:012d}"
 
-    def latest(self, spark: SparkSession) -> int | None:
-        """The newest committed version, or None before the first batch."""
+    def _committed(self, spark: SparkSession) -> list[int]:
         try:
-            done = spark.read.json(f"{self.root}/commits")
+            return [r[0] for r in spark.read.json(f"{self.root}/commits").select("version").distinct().collect()]
         except Exception:
-            return None
-        row = done.agg(F.max("version")).first()
-        return None if row is None else row[0]
-
-    def matches(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.parquet(self._path("matches", version))
+            return []
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The league table of the newest committed batch."""
-        version = self.latest(spark)
-        if version is None:
+        done = self._committed(spark)
+        if not done:
             raise ValueError("no batch has been committed yet")
-        return spark.read.parquet(self._path("league", version))
+        return spark.read.parquet(self._path(max(done)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = self.latest(spark)
-        if previous is not None and previous >= batch_id:
-            previous = batch_id - 1 if batch_id > 0 else None
-        if previous is None:
-            current = match_plan.clean_matches(batch.limit(0))
+        earlier = [v for v in self._committed(spark) if v < batch_id]
+        changes = batch.groupBy("season", "team").agg(*[F.sum(c).alias(c) for c in self.COLUMNS])
+        if earlier:
+            current = spark.read.parquet(self._path(max(earlier))).select("season", "team", *self.COLUMNS)
+            merged = current.unionByName(changes).groupBy("season", "team").agg(
+                *[F.sum(c).alias(c) for c in self.COLUMNS]
+            )
         else:
-            current = self.matches(spark, previous)
-        merged = match_plan.merge_matches(current, batch)
-        merged.write.mode("overwrite").parquet(self._path("matches", batch_id))
-        stored = spark.read.parquet(self._path("matches", batch_id))
-        league = season_stats.standings_from_results(stored)
-        league.write.mode("overwrite").parquet(self._path("league", batch_id))
+            merged = changes
+        table = merged.filter(F.col("played") > 0).select(
+            F.col("season").cast("int"), "team", *[F.col(c).cast("int") for c in self.COLUMNS],
+            (F.col("goals") - F.col("goals_taken")).cast("int").alias("goals_diff"),
+            (3 * F.col("won") + F.col("draw")).cast("int").alias("points"),
+        )
+        table.write.mode("overwrite").parquet(self._path(batch_id))
         spark.createDataFrame([(batch_id,)], "version long").write.mode("append").json(f"{self.root}/commits")
 
 
 def stream_league_table(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int = 1000) -> tuple[StreamingQuery, LeagueTableSink]:
-    """Keep the league table per season and club current as results arrive."""
+    """Keep the league table per season and club current as results arrive.
+
+    Each match's best valid delivery lives in the state store; a corrected
+    re-delivery retracts the earlier result's contribution and adds its own.
+    """
     sink = LeagueTableSink(root)
-    writer = (arriving_results(spark, landing, files_per_batch).writeStream
-              .foreachBatch(sink).option("checkpointLocation", checkpoint))
+    changes = contribution_changes(arriving_results(spark, landing, files_per_batch))
+    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, available_now), sink
