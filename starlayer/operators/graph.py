@@ -40,16 +40,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` and is
     treated as undirected. Returns (v, component). Vertices get dense ids in
-    their own order, so rounds aggregate and join longs. Each round every
-    vertex takes the smallest label among itself and its neighbours, then
-    jumps to the label of its label, so labels travel ever longer paths.
+    their own order, so rounds aggregate and join longs. Each round, vertices
+    whose label changed in the previous round offer it to their neighbours
+    (the others have nothing new to say), every vertex keeps the smallest
+    label offered, then jumps to the label of its label, so labels travel
+    ever longer paths per round.
     """
     ids = vertex_ids(vertices)
     e = _to_ids(edges, ids)
     both = materialize(e.unionByName(e.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct(), "edges")
     labels = ids.select(F.col("id").alias("v"), F.col("id").alias("label"))
+    frontier = labels
     for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("v", "s"), "s").groupBy(F.col("d").alias("v")).agg(
+        offered = both.join(frontier.withColumnRenamed("v", "s"), "s").groupBy(F.col("d").alias("v")).agg(
             F.min("label").alias("offer")
         )
         hop = labels.join(offered, "v", "left").select(
@@ -60,8 +63,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             "v", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old"
         )
         updated = _keep(updated, round_no)
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
         previous, labels = labels, updated.select("v", "label")
+        frontier = updated.filter(F.col("label") != F.col("old")).select("v", "label")
+        changed = frontier.limit(1).count()
         previous.unpersist()
         if changed == 0:
             break
