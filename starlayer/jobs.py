@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starlayer.operators.checks import catalog_audit as audit_catalog
 from starlayer.operators.checks import preview_rows, readback_check as compare_readback
 from starlayer.operators.checks import typing_report as type_report
+from starlayer.operators.conform import sort_rows
 from starlayer.operators.profile import null_profile, null_profile_long
 from starlayer.plans import form as form_plan
 from starlayer.plans import graphs as graph_plan
@@ -119,7 +120,7 @@ def dim_season(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_season_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     """The season dimension in ascending season order, for viewing."""
-    return new_warehouse(spark, source_dir).gold("dim_tempo").orderBy(F.col("ano").asc_nulls_first())
+    return sort_rows(new_warehouse(spark, source_dir).gold("dim_tempo"), ["ano"])
 
 
 def fact_standings(spark: SparkSession, source_dir: str) -> DataFrame:

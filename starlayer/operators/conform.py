@@ -45,3 +45,8 @@ def years_to_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Drop rows equal to another row in every column (NULL equals NULL)."""
     return df.dropDuplicates()
+
+
+def sort_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Sort ascending by the listed columns, NULL first (a global sort by range)."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])

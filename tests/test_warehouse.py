@@ -115,3 +115,21 @@ def test_full_refresh_is_repeatable(spark, build):
     tables = {t.name for t in spark.catalog.listTables("t_league")}
     assert {"dim_times", "df_times", "dim_estado", "dim_regiao", "dim_tempo", "dim_logo", "df_fato"} <= tables
     assert "df_resultados" not in tables
+
+
+def test_command_line_refresh(spark, scratch_dir, capsys):
+    from starlayer.refresh import main
+
+    paths = {}
+    for name, text in (("teams", TEAMS), ("standings", STANDINGS), ("results", RESULTS), ("logos", LOGOS)):
+        paths[name] = f"{scratch_dir}/{name}.csv"
+        with open(paths[name], "w", encoding="utf-8") as f:
+            f.write(text)
+    try:
+        main(["--teams", paths["teams"], "--standings", paths["standings"], "--results", paths["results"],
+              "--logos", paths["logos"], "--root", f"{scratch_dir}/wh", "--database", "t_cli"])
+        assert spark.table("t_cli.df_fato").count() == 6
+        assert "df_fato" in capsys.readouterr().out
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+        spark.sql("DROP DATABASE IF EXISTS t_cli CASCADE")
