@@ -548,3 +548,71 @@ def match_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from starlayer.plans import models
 
     return models.outcome_model(_clean(spark, source_dir))
+
+
+# ------------------------------------------------------------ reference SQL of the check jobs
+
+# Per input: the raw table and, per column, its warehouse name, raw name and silver type.
+_RAW = {
+    "teams": ("teams", [(w, r, "date" if w == "ano_de_fundacao" else "string") for r, w in wh.TEAMS_RENAMES.items()]),
+    "standings": ("standings", [(w, r, "date" if w == "ano" else ("string" if w == "time" else "int"))
+                                for r, w in wh.STANDINGS_RENAMES.items()]),
+    "results": ("match_results", [(wh.RESULTS_RENAMES.get(r, r), r, t) for r, t in (
+        ("date", "date"), ("home_team", "string"), ("away_team", "string"), ("home_score", "int"),
+        ("away_score", "int"), ("source_file", "string"), ("received_at", "timestamp_ntz"))]),
+    "logos": ("team_logos", [("time", "time", "string"), ("link", "link", "string")]),
+}
+
+
+def _silver_expr(raw: str, typ: str) -> str:
+    from starlayer.plans import sqltext
+
+    if typ == "int":
+        return sqltext.lenient_int(raw)
+    if typ == "date":
+        return sqltext.day_month_year(raw) if raw == "date" else sqltext.year_date(raw)
+    return raw
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for name, (table, cols) in _RAW.items():
+        for w, r, _ in cols:
+            parts.append(f"SELECT 'bronze_{name}' AS table_name, '{w}' AS column_name, "
+                         f"count(*) FILTER (WHERE {r} IS NULL) AS null_count FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _typing_report_sql() -> str:
+    parts = []
+    for name, (table, cols) in _RAW.items():
+        for w, r, typ in cols:
+            bronze_type = "timestamp_ntz" if typ == "timestamp_ntz" else "string"
+            silver = _silver_expr(r, typ)
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{w}' AS column_name, '{bronze_type}' AS bronze_type, "
+                f"'{typ}' AS silver_type, count(*) FILTER (WHERE {r} IS NULL) AS bronze_nulls, "
+                f"count(*) FILTER (WHERE {silver} IS NULL) AS silver_nulls, "
+                f"count(*) FILTER (WHERE {silver} IS NULL) - count(*) FILTER (WHERE {r} IS NULL) AS lost_values "
+                f"FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+BRONZE_NULL_PROFILE_SQL = _null_profile_sql()
+RESULTS_NULL_PROFILE_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {r} IS NULL) AS {w}" for w, r, _ in _RAW["results"][1]
+) + " FROM match_results"
+TYPING_REPORT_SQL = _typing_report_sql()
+READBACK_CHECK_SQL = "\nUNION ALL ".join(
+    f"SELECT '{layer}_{name}' AS table_name, count(*) AS expected_rows, count(*) AS stored_rows, "
+    f"CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS surplus_rows FROM {table}"
+    for layer in ("bronze", "silver") for name, (table, _) in _RAW.items()
+)
+CATALOG_AUDIT_SQL = wh.sqltext.WAREHOUSE + """
+SELECT 'dim_times' AS table_name, true AS present, count(*) AS row_count FROM dim_team
+UNION ALL SELECT 'df_times', true, count(*) FROM (SELECT DISTINCT * FROM silver_teams) t
+UNION ALL SELECT 'dim_estado', true, count(*) FROM dim_state
+UNION ALL SELECT 'dim_regiao', true, count(*) FROM dim_region
+UNION ALL SELECT 'dim_tempo', true, count(*) FROM dim_season
+UNION ALL SELECT 'dim_logo', true, count(*) FROM dim_logo
+UNION ALL SELECT 'df_fato', true, count(*) FROM (SELECT DISTINCT * FROM fact) f"""

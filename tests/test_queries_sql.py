@@ -73,6 +73,11 @@ REFERENCE = {
     "region_season_summary": quality.REGION_SEASON_SUMMARY_SQL,
     "club_age_at_season": quality.CLUB_AGE_AT_SEASON_SQL,
     "standings_quarantine": quality.STANDINGS_QUARANTINE_SQL,
+    "bronze_null_profile": jobs.BRONZE_NULL_PROFILE_SQL,
+    "results_null_profile": jobs.RESULTS_NULL_PROFILE_SQL,
+    "typing_report": jobs.TYPING_REPORT_SQL,
+    "readback_check": jobs.READBACK_CHECK_SQL,
+    "catalog_audit": jobs.CATALOG_AUDIT_SQL,
 }
 ORDERED = {
     "dim_season_sorted": warehouse.DIM_SEASON_SORTED_SQL,
