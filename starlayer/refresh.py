@@ -1,6 +1,6 @@
 """Command line: rebuild the whole warehouse from the four raw files.
 
-    python -m starlayer.refresh --teams teams.csv --standings brasileirao.csv \\
+    python -m starlayer.refresh --teams teams.csv --standings standings.csv \\
         --results results.csv --logos logos.csv --root /warehouse/league \\
         [--database league] [--format parquet] [--checkpoint-dir /shared/ckpt]
 
