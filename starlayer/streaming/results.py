@@ -62,7 +62,10 @@ def daily_goals(rows: DataFrame, lateness: str = "7 days") -> DataFrame:
 
     Only valid rows count. A day is closed and emitted once the latest match
     day seen is more than ``lateness`` past it; rows for a closed day arriving
-    later are dropped. Every delivery counts, corrections included.
+    later are dropped. As in Spark's event-time watermarks, rows are compared
+    with the watermark of the previous micro-batch, so a row arriving in the
+    batch right after the watermark first passes its day may still count.
+    Every delivery counts, corrections included.
     """
     checked = match_plan.with_reason(rows).filter(F.col("reason").isNull())
     events = checked.select(
