@@ -31,6 +31,8 @@ FACTORS = 8
 STEPS = 400
 STEP_SIZE = 0.05
 SHRINKAGE = 1e-3
+#: A term is known only if its share of the toxic documents lies so many standard deviations from that of the others.
+LEAST_DEVIATION = 4
 #: Words whose terms a task remembers at most.
 WORDS_IN_MEMORY = 300_000
 SEED = 11
@@ -74,7 +76,8 @@ def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> Factorizat
     mean, square = np.zeros_like(values), np.zeros_like(values)
 
     def machine() -> FactorizationMachine:
-        return FactorizationMachine(known, float(values[-1]), values[:size], values[size:-1].reshape(size, FACTORS))
+        now = values.astype(np.float32)
+        return FactorizationMachine(known, float(now[-1]), now[:size], now[size:-1].reshape(size, FACTORS))
 
     for step in range(1, STEPS + 1 if size else 1):
         now = machine()
@@ -111,9 +114,11 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> F
     counts = lists.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
     )
-    apart = F.col("toxic") / max(toxic, 1) - F.col("clean") / max(clean, 1)
-    tells = F.abs(apart) / F.sqrt((F.col("toxic") + F.col("clean") + 3) / (toxic + clean + 1))
-    best = counts.filter("toxic + clean >= 3").orderBy(tells.desc(), "term").limit(TERMS if toxic else 0)
+    share = (F.col("toxic") + F.col("clean")) / max(toxic + clean, 1)
+    spread = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
+    deviation = F.abs(F.col("toxic") / max(toxic, 1) - F.col("clean") / max(clean, 1)) / spread
+    telling = counts.filter("toxic + clean >= 3").withColumn("deviation", deviation).filter(F.col("deviation") >= LEAST_DEVIATION)
+    best = telling.orderBy(F.desc("deviation"), "term").limit(TERMS if toxic else 0)
     known = np.sort(np.array([r["term"] for r in best.collect()], np.int64))
 
     held = lists.select("label", F.array_intersect("terms", F.lit(known.tolist()).cast("array<int>")).alias("terms")).toPandas()
