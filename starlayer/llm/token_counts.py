@@ -4,7 +4,8 @@ A piece tokenizer never joins text across a space, so a text's count is the
 sum of the counts of its pre-tokens: a word with the spaces before it. Tasks
 list which documents hold each pre-token and how often. These lists meet by
 pre-token, where each distinct pre-token is tokenized once and its count joins
-the documents' frequencies; the products are summed by document.
+the documents' frequencies; the products go back to their batch of documents,
+packed as well, and are summed by document.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 #: How the model writes a space; in a text it stands for one.
 SPACE_MARK = "▁"
-#: Pairs of pre-token and document that a task holds before it sums them.
-PAIRS_IN_MEMORY = 4_000_000
+#: Partial sums of documents that a task holds before it adds them up.
+SUMS_IN_MEMORY = 4_000_000
 
-POSTINGS_SCHEMA = "bucket int, words string, holders binary, docs binary, times binary, first_doc long"
+POSTINGS_SCHEMA = "bucket int, words string, holders binary, docs binary, times binary, first_doc long, batch long"
+SUMS_SCHEMA = "batch long, docs binary, tokens binary, first_doc long"
 
 
 def _mark_runs(text: str) -> str:
@@ -60,6 +62,7 @@ def _postings(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             if not len(coded):
                 continue
             first, n = int(ids.min()), len(ids)
+            number = crc32(ids)  # only brings a batch's rows together; two batches may share it
             doc = np.repeat(np.arange(n), pc.list_value_length(words).to_numpy())
             vocabulary = coded.dictionary.to_pylist()
             bucket = np.array([crc32(w.encode()) % buckets for w in vocabulary])
@@ -82,6 +85,7 @@ def _postings(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                         "docs": pa.array([doc[at].tobytes()]),
                         "times": pa.array([times[at].astype(np.uint32).tobytes()]),
                         "first_doc": pa.array([first if batch.column(0)[0].is_valid else None], pa.int64()),
+                        "batch": pa.array([number], pa.int64()),
                     }
                 )
 
@@ -89,43 +93,62 @@ def _postings(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def _sums(model_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tokenize each distinct pre-token once and sum its count over its documents."""
-
-    def summed(docs: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-        ids, at = np.unique(np.concatenate(docs), return_inverse=True)
-        total = np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)
-        return pa.record_batch({"doc_id": pa.array(ids), "n_tokens": pa.array(total)})
+    """Tokenize each distinct pre-token once and sum its count over each document of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
         pieces = {"": 1}  # a space with no word after it
-        docs: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
-        size = 0
-        for batch in batches:
-            for row in batch.to_pylist():
+        for rows in batches:
+            for row in rows.to_pylist():
                 words = row["words"].split(" ")
                 new = [w for w in words if w not in pieces]
                 pieces.update(zip(new, map(len, model.encode(new, num_threads=1))))
                 each = np.repeat(np.array([pieces[w] for w in words]), np.frombuffer(row["holders"], np.uint32))
                 times = np.frombuffer(row["times"], np.uint32)
-                if row["first_doc"] is None:
-                    yield pa.record_batch({"doc_id": pa.array([None], pa.int64()), "n_tokens": pa.array([int((each * times).sum())])})
-                    continue
-                docs.append(np.frombuffer(row["docs"], f"u{len(row['docs']) // len(times)}").astype(np.int64) + row["first_doc"])
-                counts.append(each * times)
-                size += len(times)
-                if size > PAIRS_IN_MEMORY:
-                    yield summed(docs, counts)
-                    docs, counts, size = [], [], 0
-        if docs:
-            yield summed(docs, counts)
+                docs, at = np.unique(np.frombuffer(row["docs"], f"u{len(row['docs']) // len(times)}"), return_inverse=True)
+                tokens = np.bincount(at, weights=each * times).astype(np.uint64)  # its zero bytes compress well
+                yield pa.record_batch(
+                    {
+                        "batch": pa.array([row["batch"]]),
+                        "docs": pa.array([docs.tobytes()]),
+                        "tokens": pa.array([tokens.tobytes()]),
+                        "first_doc": pa.array([row["first_doc"]], pa.int64()),
+                    }
+                )
 
     return run
 
 
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the sums of each batch of documents and add them up."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = unnamed = 0
+
+    def added() -> pa.RecordBatch:
+        docs, tokens = map(np.concatenate, zip(*held))
+        ids, at = np.unique(docs, return_inverse=True)
+        return pa.record_batch({"doc_id": pa.array(ids), "n_tokens": pa.array(np.bincount(at, weights=tokens).astype(np.int64))})
+
+    for rows in batches:
+        for row in rows.to_pylist():
+            tokens = np.frombuffer(row["tokens"], np.uint64)
+            docs = np.frombuffer(row["docs"], f"u{len(row['docs']) // len(tokens)}").astype(np.int64)
+            if row["first_doc"] is None:
+                unnamed += int(tokens.sum())
+                continue
+            held.append((docs + row["first_doc"], tokens))
+            size += len(docs)
+            if size > SUMS_IN_MEMORY:
+                yield added()
+                held, size = [], 0
+    if held:
+        yield added()
+    if unnamed:
+        yield pa.record_batch({"doc_id": pa.array([None], pa.int64()), "n_tokens": pa.array([unnamed])})
+
+
 def token_counts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) per document, tokens as sentencepiece counts them.
 
@@ -140,9 +163,11 @@ def token_counts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     tokens = (
         texts.filter("text <> ''")
-        .mapInArrow(_postings(4 * partitions), POSTINGS_SCHEMA)
-        .repartition(partitions, "bucket")
-        .mapInArrow(_sums(model_file), "doc_id long, n_tokens long")
+        .mapInArrow(_postings(partitions), POSTINGS_SCHEMA)
+        .repartitionById(partitions, "bucket")
+        .mapInArrow(_sums(model_file), SUMS_SCHEMA)
+        .repartition(partitions, "batch")
+        .mapInArrow(_totals, "doc_id long, n_tokens long")
         .withColumn("n_bytes", F.lit(0).cast("long"))
     )
     sizes = texts.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.octet_length("text").cast("long").alias("n_bytes"))
