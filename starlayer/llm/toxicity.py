@@ -138,7 +138,7 @@ def _score(machine: FactorizationMachine, batches: Iterator[pa.RecordBatch]) ->
             present = np.zeros((len(texts), len(place)), np.float32)
             for row, text in zip(present, texts):
                 words = distinct_words(text.as_py())
-                new = words - remembered.keys()
+                new = [w for w in words if w not in remembered]
                 remembered.update((w, [place[t] for t in hashed_terms(w) if t in place]) for w in new)
                 row[[i for w in words for i in remembered[w]]] = 1
                 if len(remembered) > WORDS_IN_MEMORY:
