@@ -60,8 +60,11 @@ def permute_pair(left: Column, right: Column, sizes: tuple[int, int], key: str)
     )
 
 
-def permute_text(text: Column, key: str) -> Column:
-    """Permute texts of one form: digits stay digits, small and capital letters stay such, the rest stays."""
+def permute_text(text: Column, key: str, letters: int = 26) -> Column:
+    """Permute texts of one form: digits stay digits, small and capital letters stay such, the rest stays.
+
+    ``letters`` is how many letters of the alphabet the texts use.
+    """
 
     def shift(char: Column, by: Column) -> Column:
         def turned(first: str, size: int) -> Column:
@@ -69,8 +72,8 @@ def permute_text(text: Column, key: str) -> Column:
 
         return (
             F.when(char.between("0", "9"), turned("0", 10))
-            .when(char.between("a", "z"), turned("a", 26))
-            .when(char.between("A", "Z"), turned("A", 26))
+            .when(char.between("a", "z"), turned("a", letters))
+            .when(char.between("A", "Z"), turned("A", letters))
             .otherwise(char)
         )
 
@@ -147,7 +150,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(SOCIAL), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"), social).otherwise(value))
         .when(whole(PHONE), phone)
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substr(value, F.lit(5)), key)))
-        .otherwise(permute_text(value, key))
+        .otherwise(permute_text(value, key, letters=6))
     )
 
 

@@ -118,6 +118,7 @@ def test_values_keep_their_form_and_links(make_docs):
     assert all(luhn(new[v]) for v in values["card"]) and all(max(map(int, new[v].split("."))) < 256 for v in values["ip"])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert re.sub(r"\D", "", new["+1 (017) 555-7713"]) == "1" + re.sub(r"\D", "", new["017-555-7713"])
+    assert re.fullmatch("[0-9a-f]{32}", new[values["key"][1]])
     year, month, day = new["2021-02-28"].split("-")
     assert new["28.02.2021"] == f"{day}.{month}.{year}" and new["02/28/2021"] == f"{month}/{day}/{year}"
     for i, text in list(enumerate(texts))[-len(alike) - 3 :]:
