@@ -1,7 +1,6 @@
 """Column expressions for typing raw warehouse text."""
 
 from starlayer.functions.parse import (
-    is_lenient_int,
     legacy_day_minute_year,
     lenient_int,
     null_flag,
@@ -10,7 +9,6 @@ from starlayer.functions.parse import (
 )
 
 __all__ = [
-    "is_lenient_int",
     "legacy_day_minute_year",
     "lenient_int",
     "null_flag",

@@ -11,30 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ would also match before a final line break.
 # Text accepted as an integer after trimming spaces: optional sign, digits,
 # optional fractional part. The integer part is kept, truncated toward zero.
-LENIENT_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+LENIENT_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # A match day written as two-digit day, two-digit month, four-digit year.
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 # The day-minute-year reading of the original typing step: minutes 00 to 59.
-DAY_MINUTE_YEAR_PATTERN = r"^[0-9]{2}-[0-5][0-9]-[0-9]{4}$"
+DAY_MINUTE_YEAR_PATTERN = r"^[0-9]{2}-[0-5][0-9]-[0-9]{4}\z"
 # A year: exactly four digits.
-YEAR_PATTERN = r"^[0-9]{4}$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_lenient_int(c: Column | str) -> Column:
-    """True when the text types as a lenient integer within the 32-bit range."""
-    return lenient_int(c).isNotNull()
-
-
 def lenient_int(c: Column | str) -> Column:
     """Integer part of a trimmed numeric text; NULL for anything else or out of range."""
     text = F.trim(_col(c))
-    integer_part = F.regexp_replace(text, r"\.[0-9]*$", "")
+    integer_part = F.regexp_replace(text, r"\.[0-9]*\z", "")
     return F.when(text.rlike(LENIENT_INT_PATTERN), integer_part.try_cast("int")).cast("int")
 
 

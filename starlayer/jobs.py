@@ -8,8 +8,6 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from starlayer.plans import matches as match_plan
 from starlayer.plans import quality as quality_plan
 from starlayer.plans import season_stats as stats_plan
 from starlayer.plans import warehouse as wh
-from starlayer.session import new_work_root, shared_dir
+from starlayer.session import new_work_root
 from starlayer.sources.tables import TableStore
 
 
@@ -39,14 +37,6 @@ def new_warehouse(spark: SparkSession, source_dir: str) -> wh.Warehouse:
     return wh.Warehouse(spark, wh.RawInputs.from_tables(spark, source_dir), TableStore(root))
 
 
-def use_league_database(spark: SparkSession) -> str:
-    """Make a database kept in the shared folder current, for published tables."""
-    app = re.sub(r"[^0-9A-Za-z]", "_", spark.sparkContext.applicationId)
-    name = f"league_{app}".lower()
-    wh.use_database(spark, name, f"{shared_dir(spark)}/catalog/{name}.db")
-    return name
-
-
 # ------------------------------------------------------------ bronze / silver
 
 
@@ -156,7 +146,6 @@ def preview_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, source_dir: str, catalog_name: str) -> DataFrame:
-    use_league_database(spark)
     return new_warehouse(spark, source_dir).publish(catalog_name)
 
 
@@ -197,13 +186,11 @@ def publish_teams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every layer from the raw inputs and report published row counts."""
-    use_league_database(spark)
     return new_warehouse(spark, source_dir).full_refresh()
 
 
 def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the warehouse, then check the seven catalog tables and count their rows."""
-    use_league_database(spark)
     build = new_warehouse(spark, source_dir)
     for name in wh.CATALOG_TABLES:
         build.publish(name)
@@ -330,11 +317,11 @@ MERGE_CUTOFF = "2015-01-01 00:00:00"
 def results_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads results received before the cutoff, then merges later deliveries as upserts."""
     raw = _raw_results(spark, source_dir)
-    store = TableStore(new_work_root(spark, "results-merge"))
+    table = f"{new_work_root(spark, 'results-merge')}/matches"
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
-    initial = store.replace(match_plan.clean_matches(raw.filter(F.col("received_at") < cutoff)), "gold", "partidas_v0")
-    merged = match_plan.merge_matches(initial, raw.filter(F.col("received_at") >= cutoff))
-    return store.replace(merged, "gold", "partidas_v1")
+    match_plan.merge_into_table(table, raw.filter(F.col("received_at") < cutoff))
+    match_plan.merge_into_table(table, raw.filter(F.col("received_at") >= cutoff))
+    return match_plan.stored_matches(spark, table)
 
 
 # ------------------------------------------------------------ season statistics

@@ -19,17 +19,16 @@ def preview_rows(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> D
 def readback_check(table_name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare rows a job wrote with rows read back, counting with multiplicity.
 
-    Rows are counted per distinct value on both sides and compared by a
-    NULL-safe full outer join, so no side is collected or broadcast.
+    Both sides go through one aggregate, which counts every distinct row's
+    copies on either side.
     """
     cols = expected.columns
-    exp = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("__e"))
-    got = stored.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__s"))
-    cond = [exp[c].eqNullSafe(got[c]) for c in cols]
-    joined = exp.join(got, on=cond, how="full_outer")
-    e = F.coalesce(F.col("__e"), F.lit(0))
-    s = F.coalesce(F.col("__s"), F.lit(0))
-    return joined.agg(
+    sides = expected.select("*", F.lit(1).alias("__e"), F.lit(0).alias("__s")).unionByName(
+        stored.select(*cols, F.lit(0).alias("__e"), F.lit(1).alias("__s"))
+    )
+    counted = sides.groupBy(*cols).agg(F.sum("__e").alias("__e"), F.sum("__s").alias("__s"))
+    e, s = F.col("__e"), F.col("__s")
+    return counted.agg(
         F.sum(e).alias("expected_rows"),
         F.sum(s).alias("stored_rows"),
         F.sum(F.greatest(e - s, F.lit(0))).alias("missing_rows"),

@@ -13,20 +13,17 @@ from starlayer.functions.parse import lenient_int, year_to_date
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns all at once; other columns pass through in place.
 
-    Names missing from the frame are skipped. A mapping that would give two
+    Names are matched whatever their case; names missing from the frame are
+    skipped. A mapping that would give two
     columns the same name is refused.
     """
-    new_names = [mapping.get(c, c) for c in df.columns]
+    by_name = {old.lower(): new for old, new in mapping.items()}
+    new_names = [by_name.get(c.lower(), c) for c in df.columns]
     if len(set(new_names)) != len(new_names):
         raise ValueError(f"renaming {mapping} gives duplicate columns {new_names}")
     return df.select([F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, new_names)])
 
 
-def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep the listed columns in the listed order."""
-    return df.select(*cols)
-
-
 def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Replace columns in place or append new ones, in a single projection."""
     return df.withColumns(dict(exprs))

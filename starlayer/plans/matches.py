@@ -9,12 +9,14 @@ goals, then the smaller file name. Invalid rows never replace valid ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.parse import lenient_int, legacy_day_minute_year, parse_day_month_year
 from starlayer.operators.keys import dense_key
 from starlayer.plans import sqltext
+from starlayer.session import materialize
+from starlayer.sources.tables import stored_schema
 
 RAW_COLUMNS = ["date", "home_team", "away_team", "home_score", "away_score", "source_file", "received_at"]
 MATCH_KEY = ["match_date", "home_team", "away_team"]
@@ -61,11 +63,6 @@ def with_reason(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_matches(raw: DataFrame) -> DataFrame:
-    """Valid deliveries, typed, in the clean column layout (repeats kept)."""
-    return with_reason(raw).filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-
-
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rows failing validation, raw columns unchanged, with the first failed check."""
     return with_reason(raw).filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
@@ -98,17 +95,32 @@ def clean_matches(raw: DataFrame) -> DataFrame:
 def merge_matches(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Upsert newly received raw rows into a table of current matches.
 
-    Each arriving match's best valid delivery replaces the stored row when it
-    ranks higher and is added when the match is new. Only stored rows of
-    touched matches are re-ranked: the rest pass through an anti join, which
-    can broadcast the arrivals when they are small, so the stored table is not
-    shuffled for a small delivery. Merging the same rows again changes nothing.
+    Each match keeps its highest-ranked delivery, stored or new, so merging the
+    same rows again changes nothing.
+    """
+    return latest_per_match(current.unionByName(clean_matches(arrivals)))
+
+
+def stored_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The current matches of a table kept by ``merge_into_table``."""
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+
+
+def merge_into_table(path: str, arrivals: DataFrame) -> None:
+    """Upsert newly received raw rows into the matches stored at ``path`` by season.
+
+    Only the seasons that the rows belong to are read and replaced; the first
+    call creates the table. The arrivals are typed and ranked once.
     """
-    best_new = clean_matches(arrivals)
-    keys = best_new.select(*MATCH_KEY)
-    untouched = current.join(keys, on=MATCH_KEY, how="left_anti")
-    touched = current.join(keys, on=MATCH_KEY, how="left_semi")
-    return untouched.unionByName(latest_per_match(touched.unionByName(best_new)))
+    spark = arrivals.sparkSession
+    season = F.year("match_date").alias("season")
+    new = materialize(clean_matches(arrivals).select("*", season), "arrivals")
+    touched = [r["season"] for r in new.select("season").distinct().collect()]
+    if stored_schema(spark, path) is not None:
+        old = spark.read.parquet(path).filter(F.col("season").isin(touched)).select(*CLEAN_COLUMNS)
+        merged = latest_per_match(old.unionByName(new.select(*CLEAN_COLUMNS)))
+        new = materialize(merged.select("*", season), "merged")  # read in full before its seasons are replaced
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
 
 
 def exact_dedup(raw: DataFrame) -> DataFrame:

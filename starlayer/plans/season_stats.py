@@ -112,7 +112,7 @@ def head_to_head(clean: DataFrame) -> DataFrame:
 
 def goals_by_month(clean: DataFrame) -> DataFrame:
     """Per (year, month) of match day: matches, goals, results and average goals."""
-    goals = F.col("home_goals") + F.col("away_goals")
+    goals = F.col("home_goals").cast("bigint") + F.col("away_goals")
     agg = clean.groupBy(F.year("match_date").alias("year"), F.month("match_date").alias("month")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum(goals).cast("bigint").alias("goals"),
@@ -127,7 +127,7 @@ def weekday_profile(clean: DataFrame) -> DataFrame:
     """Per ISO weekday (1 = Monday): matches, average goals and share of home wins."""
     agg = clean.groupBy((F.weekday("match_date") + 1).alias("weekday")).agg(
         F.count(F.lit(1)).alias("matches"),
-        F.sum(F.col("home_goals") + F.col("away_goals")).alias("goals"),
+        F.sum(F.col("home_goals").cast("bigint") + F.col("away_goals")).alias("goals"),
         F.count_if(F.col("home_goals") > F.col("away_goals")).alias("home_wins"),
     )
     return agg.select(
@@ -145,7 +145,7 @@ def biggest_wins(clean: DataFrame, k: int = 10) -> DataFrame:
         F.abs(F.col("home_goals") - F.col("away_goals")).alias("margin"),
     )
     w = Window.partitionBy("season").orderBy(
-        F.col("margin").desc(), (F.col("home_goals") + F.col("away_goals")).desc(),
+        F.col("margin").desc(), (F.col("home_goals").cast("bigint") + F.col("away_goals")).desc(),
         F.col("match_date").asc(), F.col("home_team").asc(), F.col("away_team").asc(),
     )
     top = wins.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -192,7 +192,7 @@ def frequent_clubs(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     return per_club.select("team", share.alias("share_est")).filter(F.col("share_est") >= min_share)
 
 
-def distinct_opponents(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_opponents(clean: DataFrame, rsd: float = 0.03) -> DataFrame:
     """Estimated number of different opponents per club (HyperLogLog++ sketches)."""
     return team_rows(clean).groupBy("team").agg(
         F.approx_count_distinct("opponent", rsd).cast("double").alias("opponents_est")
@@ -201,14 +201,14 @@ def distinct_opponents(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def goal_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per season: matches and approximate median and 90th percentile of goals per match."""
-    goals = F.col("home_goals") + F.col("away_goals")
+    goals = F.col("home_goals").cast("bigint") + F.col("away_goals")
     q = F.percentile_approx(goals, [0.5, 0.9], accuracy)
     agg = clean.groupBy(F.year("match_date").alias("season")).agg(
         F.count(F.lit(1)).alias("matches"), q.alias("q")
     )
     return agg.select(F.col("season").cast("int"), "matches",
-                      F.col("q")[0].cast("int").alias("median_goals"),
-                      F.col("q")[1].cast("int").alias("p90_goals"))
+                      F.col("q")[0].try_cast("int").alias("median_goals"),
+                      F.col("q")[1].try_cast("int").alias("p90_goals"))
 
 
 # ------------------------------------------------------------ published standings
@@ -246,9 +246,9 @@ def points_pivot(standings: DataFrame, first: int = PIVOT_FIRST_SEASON, last: in
 def consistency_failures(standings: DataFrame) -> DataFrame:
     """One row per standings row and failed check ('games', 'points', 'goal_diff')."""
     checks = F.array(
-        F.when(F.col("partidas") != F.col("vitorias") + F.col("empates") + F.col("derrotas"), F.lit("games")),
-        F.when(F.col("pontos") != 3 * F.col("vitorias") + F.col("empates"), F.lit("points")),
-        F.when(F.col("saldo_de_gols") != F.col("gols") - F.col("gols_sofridos"), F.lit("goal_diff")),
+        F.when(F.col("partidas") != F.col("vitorias").cast("bigint") + F.col("empates") + F.col("derrotas"), F.lit("games")),
+        F.when(F.col("pontos") != 3 * F.col("vitorias").cast("bigint") + F.col("empates"), F.lit("points")),
+        F.when(F.col("saldo_de_gols") != F.col("gols").cast("bigint") - F.col("gols_sofridos"), F.lit("goal_diff")),
     )
     failed = standings.select("ano", "time", "colocacao", F.filter(checks, lambda c: c.isNotNull()).alias("f"))
     return failed.select("ano", "time", "colocacao", F.explode("f").alias("check_name"))

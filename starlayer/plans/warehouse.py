@@ -14,11 +14,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.functions.parse import lenient_int, parse_day_month_year, year_to_date
+from starlayer.functions.parse import lenient_int, parse_day_month_year
 from starlayer.operators.conform import cast_integers, dedup_rows, rename_columns, years_to_dates
 from starlayer.operators.keys import dense_key, distinct_pairs, distinct_values, key_lookup_join, star_join
 from starlayer.operators.profile import row_counts
-from starlayer.sources.files import csv_scan
+from starlayer.sources.files import csv_scan, csv_scan_tagged
 from starlayer.sources.tables import TableStore, read_catalog_table, save_catalog_table
 from starlayer.plans import sqltext
 
@@ -123,11 +123,15 @@ class RawInputs:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, teams: str, standings: str, results: str, logos: str) -> RawInputs:
-        """Raw delimited files; results are separated by ';', the others by ','."""
+        """Raw delimited files; results are separated by ';', the others by ','.
+
+        ``results`` is a file or a folder of delivered files. Each row carries the
+        name of its file and, as its arrival time, when that file was stored.
+        """
         return cls(
             csv_scan(spark, teams),
             csv_scan(spark, standings),
-            csv_scan(spark, results, sep=";"),
+            csv_scan_tagged(spark, results, sep=";", arrival_column="received_at"),
             csv_scan(spark, logos),
         )
 
@@ -174,9 +178,7 @@ def silver_teams(bronze: DataFrame) -> DataFrame:
 
 def silver_standings(bronze: DataFrame) -> DataFrame:
     """Nine measures as int and the season as 1 January, in one projection."""
-    return bronze.withColumns(
-        {"ano": year_to_date("ano"), **{c: lenient_int(c) for c in STANDINGS_MEASURES}}
-    )
+    return years_to_dates(cast_integers(bronze, STANDINGS_MEASURES), ["ano"])
 
 
 def silver_results(bronze: DataFrame) -> DataFrame:

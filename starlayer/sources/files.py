@@ -47,7 +47,14 @@ def csv_scan_tagged(
     columns: Sequence[str] | None = None,
     multiline: bool = False,
     file_column: str = "source_file",
+    arrival_column: str | None = None,
 ) -> DataFrame:
-    """Read every delimited file of a folder and tag each row with its file name."""
+    """Read every delimited file of a folder and tag each row with its file name.
+
+    ``arrival_column`` names a further column for the time when the file was stored.
+    """
     df = csv_scan(spark, path, sep, columns, multiline)
-    return df.withColumn(file_column, F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    tags = [F.col("_metadata.file_name").alias(file_column)]
+    if arrival_column:
+        tags.append(F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(arrival_column))
+    return df.select("*", *tags)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -91,13 +92,31 @@ def _qualified(spark: SparkSession, name: str) -> str:
 def save_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Create or replace a managed table in the current database.
 
-    A replacement with other column names or types is refused.
+    A replacement with other column names or types is refused. A new table is
+    entered in the catalog before it gets its rows, so a run that stops while
+    writing them leaves a table that the next run replaces.
     """
     spark = df.sparkSession
     stored = catalog_table_schema(spark, name)
-    if stored is not None:
+    if stored is None:
+        _empty_table_folder(df, name)
+        df.limit(0).write.format(fmt).saveAsTable(_qualified(spark, name))
+    else:
         _check_same_shape(stored, df.schema, name)
-    df.write.format(fmt).mode("overwrite").saveAsTable(_qualified(spark, name))
+    df.write.format(fmt).insertInto(_qualified(spark, name), overwrite=True)
+
+
+def _empty_table_folder(df: DataFrame, name: str) -> None:
+    """Overwrite with nothing what a catalog that is gone has left in a new table's folder.
+
+    Spark refuses to create a managed table over existing files. An empty
+    partitioned write replaces them and adds no file of its own.
+    """
+    spark = df.sparkSession
+    folder = f"{spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{name.lower()}"
+    nothing = df.limit(0).withColumn("__part", F.lit(0))
+    writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy("__part").parquet(folder)
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:

@@ -10,14 +10,15 @@ repeating rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from starlayer.plans import matches as match_plan
+from starlayer.plans.season_stats import standings_from_results
 from starlayer.plans.warehouse import bronze_results
-from starlayer.session import ship_by_value
 
 # Columns of one arriving results file.
 RESULT_FILE_SCHEMA = StructType(
@@ -26,12 +27,17 @@ RESULT_FILE_SCHEMA = StructType(
 )
 
 
+# Files are never too old to read: corrections and backfills often keep their old dates.
+MAX_FILE_AGE = "36500d"
+
+
 def arriving_results(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of raw result rows from the files landing in a folder."""
     rows = (
         spark.readStream.schema(RESULT_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
     return rows.select(*RESULT_FILE_SCHEMA.fieldNames())
@@ -61,7 +67,7 @@ def daily_goals(rows: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Matches and goals per match day from a stream of raw rows.
 
     Only valid rows count. A day is closed and emitted once the latest match
-    day seen is more than ``lateness`` past it; rows for a closed day arriving
+    day seen is at least ``lateness`` past it; rows for a closed day arriving
     later are dropped. As in Spark's event-time watermarks, rows are compared
     with the watermark of the previous micro-batch, so a row arriving in the
     batch right after the watermark first passes its day may still count.
@@ -70,12 +76,12 @@ def daily_goals(rows: DataFrame, lateness: str = "7 days") -> DataFrame:
     checked = match_plan.with_reason(rows).filter(F.col("reason").isNull())
     events = checked.select(
         F.col("match_date").cast("timestamp").alias("match_time"),
-        (F.col("home_goals") + F.col("away_goals")).alias("goals"),
+        (F.col("home_goals").cast("bigint") + F.col("away_goals")).alias("goals"),
     )
-    days = events.withWatermark("match_time", lateness).groupBy(F.window("match_time", "1 day")).agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("goals").cast("bigint").alias("goals")
+    days = events.withWatermark("match_time", lateness).groupBy("match_time").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("goals").alias("goals")
     )
-    return days.select(F.to_date(F.col("window.start")).alias("match_day"), "matches", "goals")
+    return days.select(F.to_date("match_time").alias("match_day"), "matches", "goals")
 
 
 def stream_daily_goals(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -88,131 +94,70 @@ def stream_daily_goals(spark: SparkSession, landing: str, table: str, checkpoint
     return _start(writer, available_now)
 
 
-# Signed changes of one club's season record, emitted when a match's best delivery changes.
-CONTRIBUTION_SCHEMA = ("season int, team string, played int, won int, draw int, loss int, "
-                       "goals int, goals_taken int")
-# The best valid delivery kept per match in the state store.
-BEST_DELIVERY_STATE = "received_us long, home_goals int, away_goals int, source_file string"
-
-
-def _contributions(season: int, home: str, away: str, hg: int, ag: int, sign: int) -> list[tuple]:
-    out = []
-    for team, scored, taken in ((home, hg, ag), (away, ag, hg)):
-        out.append((season, team, sign, sign * int(scored > taken), sign * int(scored == taken),
-                    sign * int(scored < taken), sign * scored, sign * taken))
-    return out
-
-
-def best_delivery_changes(key, batches, state):
-    """Keep one match's best valid delivery; emit retract and add rows when it changes.
-
-    Deliveries rank by later arrival, then more home goals, then more away
-    goals, then the smaller file name, as in the batch cleaning. A match has
-    few deliveries, so they are compared as plain tuples.
-    """
-    import pandas as pd
-
-    match_date, home, away = key
-    best = None
-    for pdf in batches:
-        arrived = pdf["received_at"].astype("datetime64[us]").astype("int64").tolist()
-        for delivery in zip(arrived, pdf["home_goals"].tolist(), pdf["away_goals"].tolist(),
-                            pdf["source_file"].tolist()):
-            if best is None or _rank(delivery) < _rank(best):
-                best = delivery
-    old = None
-    if state.exists:
-        kept = state.get
-        old = (int(kept[0]), int(kept[1]), int(kept[2]), str(kept[3]))
-        if _rank(old) <= _rank(best):
-            return
-    season = match_date.year
-    out = []
-    if old is not None:
-        out += _contributions(season, home, away, old[1], old[2], -1)
-    out += _contributions(season, home, away, int(best[1]), int(best[2]), 1)
-    state.update((int(best[0]), int(best[1]), int(best[2]), str(best[3])))
-    yield pd.DataFrame(out, columns=["season", "team", "played", "won", "draw", "loss", "goals", "goals_taken"])
-
-
-def _rank(delivery: tuple) -> tuple:
-    return (-delivery[0], -delivery[1], -delivery[2], delivery[3])
-
-
-ship_by_value(__name__)
-
-
-def contribution_changes(rows: DataFrame) -> DataFrame:
-    """Stream of signed record changes per (season, club) as matches' best deliveries change."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    valid = match_plan.with_reason(rows).filter(F.col("reason").isNull()).select(
-        *match_plan.MATCH_KEY, "home_goals", "away_goals", "source_file", "received_at"
-    )
-    return valid.groupBy(*match_plan.MATCH_KEY).applyInPandasWithState(
-        best_delivery_changes, CONTRIBUTION_SCHEMA, BEST_DELIVERY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 class LeagueTableSink:
-    """foreachBatch target folding record changes into the league table.
+    """foreachBatch target that keeps the league table per season and club.
 
-    Batch n adds its changes, summed per (season, club), to the table of the
-    newest batch committed before n and writes the result as version n, then a
-    marker committing n. A replayed batch rewrites the same version from the
-    same inputs, so replays and restarts give the same table. Only the league
-    table (one row per season and club) is rewritten, never the matches.
+    Batch n stores the best delivery that it brings for each match, recomputes
+    the seasons it touches from all deliveries stored up to n, and then commits
+    itself. Every batch writes to folders of its own, so a replayed batch
+    rewrites the same rows, and readers see committed batches only.
     """
 
-    COLUMNS = ["played", "won", "draw", "loss", "goals", "goals_taken"]
-
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/league/v{version:012d}"
-
-    def _committed(self, spark: SparkSession) -> list[int]:
+    def _last_committed(self, spark: SparkSession) -> int | None:
         try:
-            return [r[0] for r in spark.read.json(f"{self.root}/commits").select("version").distinct().collect()]
-        except Exception:
-            return []
+            commits = spark.read.schema("version long").json(f"{self.root}/commits")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return commits.agg(F.max("version")).first()[0]
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The league table of the newest committed batch."""
-        done = self._committed(spark)
-        if not done:
+        """The league table as of the newest committed batch."""
+        last = self._last_committed(spark)
+        if last is None:
             raise ValueError("no batch has been committed yet")
-        return spark.read.parquet(self._path(max(done)))
+        versions = spark.read.parquet(f"{self.root}/league").filter(F.col("batch") <= last)
+        newest = versions.groupBy("season").agg(F.max("batch").alias("batch"))
+        return versions.join(newest, ["season", "batch"]).select(*LEAGUE_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in self._committed(spark) if v < batch_id]
-        changes = batch.groupBy("season", "team").agg(*[F.sum(c).alias(c) for c in self.COLUMNS])
-        if earlier:
-            current = spark.read.parquet(self._path(max(earlier))).select("season", "team", *self.COLUMNS)
-            merged = current.unionByName(changes).groupBy("season", "team").agg(
-                *[F.sum(c).alias(c) for c in self.COLUMNS]
-            )
-        else:
-            merged = changes
-        table = merged.filter(F.col("played") > 0).select(
-            F.col("season").cast("int"), "team", *[F.col(c).cast("int") for c in self.COLUMNS],
-            (F.col("goals") - F.col("goals_taken")).cast("int").alias("goals_diff"),
-            (3 * F.col("won") + F.col("draw")).cast("int").alias("points"),
-        )
-        table.write.mode("overwrite").parquet(self._path(batch_id))
+        season = F.year("match_date").alias("season")
+        best = _best_deliveries(batch).select("*", season)
+        best.write.mode("overwrite").partitionBy("season").parquet(f"{self.root}/matches/batch={batch_id}")
+        stored = spark.read.schema(MATCH_LOG_SCHEMA).parquet(f"{self.root}/matches")
+        touched = [r["season"] for r in stored.filter(F.col("batch") == batch_id).select("season").distinct().collect()]
+        if touched:
+            matches = _best_deliveries(stored.filter(F.col("season").isin(touched) & (F.col("batch") <= batch_id)))
+            table = standings_from_results(matches)
+            table.write.mode("overwrite").partitionBy("season").parquet(f"{self.root}/league/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "version long").write.mode("append").json(f"{self.root}/commits")
 
 
+LEAGUE_COLUMNS = ["season", "team", "played", "won", "draw", "loss", "goals", "goals_taken", "goals_diff", "points"]
+MATCH_LOG_SCHEMA = ("match_date date, home_team string, away_team string, received_at timestamp_ntz, "
+                    "home_goals int, away_goals int, batch long, season int")
+
+
+def _best_deliveries(valid: DataFrame) -> DataFrame:
+    """The score of each match's latest delivery, ties going to more home, then more away goals."""
+    best = F.max(F.struct("received_at", "home_goals", "away_goals")).alias("best")
+    return valid.groupBy(*match_plan.MATCH_KEY).agg(best).select(*match_plan.MATCH_KEY, "best.*")
+
+
 def stream_league_table(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int = 1000) -> tuple[StreamingQuery, LeagueTableSink]:
     """Keep the league table per season and club current as results arrive.
 
-    Each match's best valid delivery lives in the state store; a corrected
-    re-delivery retracts the earlier result's contribution and adds its own.
+    A corrected delivery replaces the earlier result of its match. Invalid rows
+    are left out.
     """
     sink = LeagueTableSink(root)
-    changes = contribution_changes(arriving_results(spark, landing, files_per_batch))
-    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    rows = arriving_results(spark, landing, files_per_batch)
+    valid = match_plan.with_reason(rows).filter(F.col("reason").isNull())
+    writer = valid.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, available_now), sink
