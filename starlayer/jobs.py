@@ -18,6 +18,7 @@ from starlayer.operators.conform import sort_rows
 from starlayer.operators.profile import null_profile, null_profile_long
 from starlayer.plans import form as form_plan
 from starlayer.plans import graphs as graph_plan
+from starlayer.plans import match_facts
 from starlayer.plans import matches as match_plan
 from starlayer.plans import quality as quality_plan
 from starlayer.plans import season_stats as stats_plan
@@ -441,7 +442,8 @@ def unbeaten_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def played_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected groups of clubs linked by the matches they played."""
-    return graph_plan.played_components(_clean(spark, source_dir))
+    checked = match_plan.with_reason(_raw_results(spark, source_dir))
+    return graph_plan.played_components(checked.filter(F.col("reason").isNull()))
 
 
 def win_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -503,9 +505,11 @@ def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def fact_dropped_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed standings rows that yield no fact row, with the reason."""
-    s = _star(spark, source_dir)
-    return quality_plan.fact_dropped_standings(s["standings"], s["dim_team"], s["dim_region"],
-                                               s["dim_state"], s["dim_logo"])
+    teams = _silver_teams(spark, source_dir)
+    logos = read_source(spark, source_dir, "team_logos")
+    return quality_plan.fact_dropped_standings(
+        _silver_standings(spark, source_dir), teams, teams.filter("regiao is not null"),
+        teams.filter("estado is not null"), logos.filter("link is not null"))
 
 
 def region_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -516,8 +520,33 @@ def region_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def club_age_at_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each club's age at every season it appears in the published fact."""
-    s = _star(spark, source_dir)
-    return quality_plan.club_age_at_season(s["fact"].dropDuplicates(), s["teams"])
+    dropped = fact_dropped_standings(spark, source_dir).select("time", "ano").distinct()
+    named = _silver_standings(spark, source_dir).select("time", "ano").distinct()
+    return quality_plan.club_age_at_season(named.join(dropped, ["time", "ano"], "left_anti").filter("ano is not null"),
+                                           _silver_teams(spark, source_dir))
+
+
+# ------------------------------------------------------------ match facts
+
+
+def fact_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current matches keyed by club, season and match day, stored as gold df_partidas."""
+    build = new_warehouse(spark, source_dir)
+    days = match_plan.match_date_dimension(build.silver("results"))
+    facts = match_facts.fact_matches(_clean(spark, source_dir), build.gold("dim_times"), build.gold("dim_tempo"), days)
+    return build.store.replace_keep_schema(facts, "gold", "df_partidas")
+
+
+def match_result_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every score each match was recorded with, and from when to when it stood."""
+    return match_facts.result_history(_raw_results(spark, source_dir))
+
+
+def club_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per club over all four tables, whatever the spelling of its name."""
+    return match_facts.club_profiles(
+        read_source(spark, source_dir, "teams"), _silver_standings(spark, source_dir),
+        _raw_results(spark, source_dir), read_source(spark, source_dir, "team_logos"))
 
 
 # ------------------------------------------------------------ models

@@ -50,7 +50,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = _to_ids(edges, ids)
     both = materialize(e.unionByName(e.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct(), "edges")
     labels = ids.select(F.col("id").alias("v"), F.col("id").alias("label"))
-    frontier = labels
+    frontier, held = labels, None
     for round_no in range(1, max_rounds + 1):
         offered = both.join(frontier.withColumnRenamed("v", "s"), "s").groupBy(F.col("d").alias("v")).agg(
             F.min("label").alias("offer")
@@ -63,15 +63,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             "v", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old"
         )
         updated = _keep(updated, round_no)
-        previous, labels = labels, updated.select("v", "label")
+        labels = updated.select("v", "label")
         frontier = updated.filter(F.col("label") != F.col("old")).select("v", "label")
-        changed = frontier.limit(1).count()
-        previous.unpersist()
-        if changed == 0:
+        done = frontier.isEmpty()
+        if held is not None:
+            held.unpersist()
+        held = updated
+        if done:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_rounds} rounds")
     names = ids.select(F.col("id").alias("v"), F.col("v").alias("name"))
-    comp = names.select(F.col("v").alias("label"), F.col("name").alias("component"))
-    return labels.join(names, "v").join(comp, "label").select(F.col("name").alias("v"), "component")
+    # Only the components' own names are looked up by label; they are few, so a hot label needs no shuffle.
+    roots = materialize(labels.select("label").distinct().join(
+        names.select(F.col("v").alias("label"), F.col("name").alias("component")), "label"), "roots")
+    named = materialize(labels.join(names, "v").join(roots, "label").select(F.col("name").alias("v"), "component"), "components")
+    held.unpersist()
+    return named
 
 
 def random_walk_scores(
@@ -109,6 +117,7 @@ def random_walk_scores(
         "scores",
     )
     dangling = scores.filter(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
+    held = None
     for round_no in range(1, max_rounds + 1):
         flow = links.join(scores.select(F.col("v").alias("src"), "r"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.col("r") * F.col("p")).alias("inflow")
@@ -123,10 +132,16 @@ def random_walk_scores(
             F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("change"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        previous, scores = scores, updated.select("v", "r", "has_out")
-        previous.unpersist()
+        scores = updated.select("v", "r", "has_out")
+        if held is not None:
+            held.unpersist()
+        held = updated
         dangling = stats["dangling"]
         if stats["change"] is None or stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     names = ids.select(F.col("id").alias("v"), F.col("v").alias("name"))
-    return scores.join(names, "v").select(F.col("name").alias("v"), F.col("r").alias("score"))
+    named = materialize(scores.join(names, "v").select(F.col("name").alias("v"), F.col("r").alias("score")), "scores")
+    held.unpersist()
+    return named

@@ -9,13 +9,16 @@ from starlayer.operators.graph import connected_components, random_walk_scores
 from starlayer.session import materialize
 
 
-def played_components(clean: DataFrame) -> DataFrame:
-    """Per club: the smallest club name in its connected group of opponents, and the group's size."""
-    clean = materialize(clean.select("home_team", "away_team").distinct(), "fixtures")
+def played_components(valid: DataFrame) -> DataFrame:
+    """Per club: the smallest club name in its connected group of opponents, and the group's size.
+
+    ``valid`` may hold several deliveries of a match; only who met whom counts.
+    """
+    clean = materialize(valid.select("home_team", "away_team").distinct(), "fixtures")
     teams = clean.select(F.col("home_team").alias("v")).unionByName(clean.select(F.col("away_team").alias("v")))
     edges = clean.select(F.col("home_team").alias("src"), F.col("away_team").alias("dst"))
     comp = connected_components(teams, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = materialize(comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "sizes")
     return comp.join(sizes, "component").select(F.col("v").alias("team"), "component", "component_size")
 
 

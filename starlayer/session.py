@@ -66,6 +66,28 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Rounds:
+    """The written rounds of one iteration, of which only the last two stay in the shared folder.
+
+    A round may read the two before it and must be written by the time the
+    next but one is.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_work_root(spark, label)
+        self.count = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write one round and return it as read back."""
+        self.count += 1
+        df.write.mode("errorifexists").parquet(f"{self.root}/{self.count}")
+        if self.count > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.count - 2}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.parquet(f"{self.root}/{self.count}")
+
+
 def ship_by_value(module_name: str) -> None:
     """Send the Python functions of a module to executors by value.
 

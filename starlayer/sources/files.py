@@ -51,10 +51,13 @@ def csv_scan_tagged(
 ) -> DataFrame:
     """Read every delimited file of a folder and tag each row with its file name.
 
-    ``arrival_column`` names a further column for the time when the file was stored.
+    ``arrival_column`` names a further column for the time when the file was stored, in UTC.
     """
     df = csv_scan(spark, path, sep, columns, multiline)
-    tags = [F.col("_metadata.file_name").alias(file_column)]
+    # The metadata hold the name as in a URL; there a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    tags = [name.alias(file_column)]
     if arrival_column:
-        tags.append(F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(arrival_column))
+        stored = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        tags.append(F.convert_timezone(F.current_timezone(), F.lit("UTC"), stored).alias(arrival_column))
     return df.select("*", *tags)
