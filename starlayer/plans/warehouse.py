@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlayer.functions.parse import lenient_int, parse_day_month_year
 from starlayer.operators.conform import cast_integers, dedup_rows, rename_columns, years_to_dates

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from starlayer.functions.parse import lenient_int, year_to_date
 from starlayer.operators.checks import catalog_audit, readback_check
