@@ -2,7 +2,8 @@
 
 Links never gather at the driver. Tasks first shrink their share of the links
 to trees; the trees then merge in rounds of hooking and pointer jumping, each
-written to the shared folder, so a lost executor costs one round at most.
+written to the shared folder, so a lost executor costs one round at most; only
+the last rounds are kept there.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.session import materialize
+from starlayer.session import Rounds
 
 LINK_SCHEMA = "node long, parent long"
 #: Links that a task holds while it shrinks them to trees.
@@ -69,11 +70,10 @@ def components(links: DataFrame) -> DataFrame:
     repeats. Ids without a link don't appear in the result.
     """
     a, b = links.columns
-    edges = materialize(
-        links.select(F.col(a).alias("node"), F.col(b).alias("parent")).mapInArrow(_shrink, LINK_SCHEMA).distinct(), "links"
-    )
+    rounds = Rounds(links.sparkSession, "components")
+    edges = rounds.write(links.select(F.col(a).alias("node"), F.col(b).alias("parent")).mapInArrow(_shrink, LINK_SCHEMA).distinct())
     while True:
-        lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("low")), "parents")
+        lowest = rounds.write(edges.groupBy("node").agg(F.min("parent").alias("low")))
         hooked = edges.join(lowest, "node").select(
             F.explode(
                 F.array(
@@ -88,7 +88,7 @@ def components(links: DataFrame) -> DataFrame:
             .join(above, "parent", "left")
             .select("node", F.coalesce("higher", "parent").alias("parent"), (F.col("moved") | F.col("higher").isNotNull()).alias("moved"))
         )
-        edges = materialize(jumped, "links")
+        edges = rounds.write(jumped)
         if edges.filter("moved").isEmpty():
             break
         edges = edges.select("node", "parent")
