@@ -4,7 +4,8 @@ A text's 64-bit fingerprint holds the majority bits of its word shingles'
 hashes. Fingerprints are cut into segments, each with an index of its own. If
 two fingerprints differ in at most ``max_distance`` bits, some segment differs
 in no more than its small share of them, so looking up the few values around
-each segment finds every such pair; the full distance is then verified.
+each segment finds every such pair; the full distance is then verified. More
+fingerprints get longer segments, so that an entry of an index stays small.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import combinations
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from starlayer.session import materialize
 
 HASH_SEED = 42
 BITS = 64
-SEGMENTS = 3
 #: Shingles whose bits are counted at once.
 SHINGLES_AT_ONCE = 100_000
 
@@ -53,7 +54,12 @@ def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.record_batch({"doc_id": batch.column(0), "print": pa.array(prints, pa.int64())})
 
 
-def _lookups(value: Column, max_distance: int) -> Column:
+def segments_for(fingerprints: int, max_distance: int) -> int:
+    """Into how many segments to cut: with about as many values each as there are fingerprints."""
+    return max(2, min(max_distance + 1, round(BITS / log2(max(fingerprints, 2)))))
+
+
+def _lookups(value: Column, max_distance: int, segments: int) -> Column:
     """An array of (bucket, home): each segment's own entry, and the values around it.
 
     The segments' radii and their number add up to ``max_distance`` + 1, so that
@@ -61,9 +67,9 @@ def _lookups(value: Column, max_distance: int) -> Column:
     values that differ, the one whose first differing bit is 0 visits the other.
     """
     entries = []
-    for k in range(SEGMENTS):
-        low, high = BITS * k // SEGMENTS, BITS * (k + 1) // SEGMENTS
-        radius = (max_distance + 1 - SEGMENTS) // SEGMENTS + (k < (max_distance + 1 - SEGMENTS) % SEGMENTS)
+    for k in range(segments):
+        low, high = BITS * k // segments, BITS * (k + 1) // segments
+        radius = (max_distance + 1) // segments - 1 + (k < (max_distance + 1) % segments)
         if radius < 0:
             continue
         segment = F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
@@ -102,7 +108,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         "fingerprints",
     )
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
-    entries = distinct.select("print", F.explode(_lookups(F.col("print"), max_distance)).alias("e")).select("e.*", "print")
+    lookups = _lookups(F.col("print"), max_distance, segments_for(distinct.count(), max_distance))
+    entries = distinct.select("print", F.explode(lookups).alias("e")).select("e.*", "print")
     linked = components(compare_in_buckets(entries, _close(max_distance), LINK_SCHEMA))
     rooted = distinct.join(linked, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("root")

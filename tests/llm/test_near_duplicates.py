@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from starlayer.llm import buckets
 from starlayer.llm.components import components
 from starlayer.llm.lattice_dedup import NEIGHBOURS, near_duplicate_vectors, nearest_lattice_point
-from starlayer.llm.simhash_dedup import near_duplicates, one_per_group
+from starlayer.llm.simhash_dedup import _lookups, near_duplicates, one_per_group, segments_for
 
 from .conftest import words
 
@@ -60,6 +62,26 @@ def test_similar_texts_equal_all_pairs(make_docs, odd_texts):
     assert 0 < sum(c != i for i, c in enumerate(component)) < len(texts) / 1.2
 
 
+@pytest.mark.parametrize(("max_distance", "segments"), [(4, 2), (4, 3), (4, 4), (4, 5), (3, 2), (1, 2), (0, 2)])
+def test_lookups_find_every_close_fingerprint(spark, max_distance, segments):
+    rng = random.Random(segments)
+    rows = []
+    for k in range(300):
+        value = rng.getrandbits(64)
+        near = value ^ sum(1 << b for b in rng.sample(range(64), max_distance))
+        rows += [(k, v - (1 << 64) if v >> 63 else v) for v in (value, near)]
+    found = spark.createDataFrame(rows, "pair int, print long").select(
+        "pair", "print", F.explode(_lookups(F.col("print"), max_distance, segments)).alias("e")
+    ).select("pair", "print", "e.*")
+    meet = found.groupBy("pair", "bucket").agg(F.count_if("home").alias("homes"), F.count("*").alias("n")).filter("homes > 0 and n > 1")
+    assert meet.select("pair").distinct().count() == 300
+
+
+def test_more_fingerprints_get_longer_segments():
+    assert [segments_for(n, 4) for n in (0, 1, 10_000, 100_000, 3_000_000, 10**10)] == [5, 5, 5, 4, 3, 2]
+    assert segments_for(10_000, 1) == 2
+
+
 def test_one_text_of_a_group_stays(make_docs):
     docs = make_docs([(5, "one two three four"), (3, "One two three FOUR"), (None, "one two three four"), (8, "something else"), (8, None)])
     kept = one_per_group(docs)
