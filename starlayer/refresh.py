@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from starlayer.plans.warehouse import RawInputs, Warehouse, use_database
+from starlayer.session import temporary_tables
 from starlayer.sources.tables import TableStore
 
 
@@ -37,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         use_database(spark, args.database, f"{args.root.rstrip('/')}/catalog")
     raw = RawInputs.from_csv(spark, args.teams, args.standings, args.results, args.logos)
     build = Warehouse(spark, raw, TableStore(args.root, args.format), catalog_fmt=args.format)
-    build.full_refresh().show(truncate=False)
+    with temporary_tables(spark):
+        build.full_refresh().show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders written inside the innermost open ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by the session's checkpoint setting.
 
@@ -52,6 +59,34 @@ def local_session(app_name: str = "starlayer", cores: int = 8, partitions: int =
     )
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _note(folder: str) -> None:
+    """Leave a folder that this run writes to the open block, if there is one."""
+    if (folders := _temporary.get()) is not None:
+        folders.append(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the intermediate tables that were written in it.
+
+    For jobs that save their result before the block ends: DataFrames made in
+    it may read those tables and can't be used afterwards.
+    """
+    folders: list[str] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            _delete(spark, folder)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write rows once as a Parquet table in the shared folder and read them back.
 
@@ -62,6 +97,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    _note(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -76,6 +112,7 @@ class Rounds:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.root = new_work_root(spark, label)
+        _note(self.root)
         self.count = 0
 
     def write(self, df: DataFrame) -> DataFrame:
@@ -83,8 +120,7 @@ class Rounds:
         self.count += 1
         df.write.mode("errorifexists").parquet(f"{self.root}/{self.count}")
         if self.count > 2:
-            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.count - 2}")
-            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+            _delete(self.spark, f"{self.root}/{self.count - 2}")
         return self.spark.read.parquet(f"{self.root}/{self.count}")
 
 
