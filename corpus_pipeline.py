@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.llm import exact_dedup, mixing, packing, simhash_dedup, toxicity
-from starlayer.session import materialize
+from starlayer.session import Rounds, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder."""
+    """Apply all stages to the table ``documents`` of a folder.
+
+    Only the last two stages' tables stay in the shared folder.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "_"))
+    written = Rounds(spark, "corpus")
+    for _, stage in STAGES:
+        with temporary_tables(spark):
+            docs = written.write(stage(spark, docs, folder))
     return docs
