@@ -60,11 +60,16 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def sums_and_scores(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of the present terms' factors, and the scores; reads ``present`` once."""
+        alone = self.weights - (self.factors**2).sum(1) / 2  # a term makes no pair with itself
+        sums = present @ np.column_stack([alone, self.factors])
+        total = self.bias + sums[:, 0] + (sums[:, 1:] ** 2).sum(1) / 2
+        return sums[:, 1:], 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
     def scores(self, present: np.ndarray) -> np.ndarray:
         """Chances of label 1 for rows that mark which known terms are present."""
-        sums = present @ self.factors
-        pairs = (sums**2 - present @ self.factors**2).sum(1) / 2
-        return 1 / (1 + np.exp(-np.clip(self.bias + present @ self.weights + pairs, -30, 30)))
+        return self.sums_and_scores(present)[1]
 
 
 def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> FactorizationMachine:
@@ -74,6 +79,7 @@ def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> Factorizat
     rng = np.random.default_rng(SEED)
     values = np.concatenate([np.zeros(size), rng.normal(0, 0.01, size * FACTORS), [np.log(share / (1 - share))]])
     mean, square = np.zeros_like(values), np.zeros_like(values)
+    terms_first = np.ascontiguousarray(present.T)  # the slopes' product is twice as fast in this order
 
     def machine() -> FactorizationMachine:
         now = values.astype(np.float32)
@@ -81,9 +87,10 @@ def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> Factorizat
 
     for step in range(1, STEPS + 1 if size else 1):
         now = machine()
-        miss = (now.scores(present) - label) / len(label)
-        by_term = present.T @ miss
-        by_factor = present.T @ (miss[:, None] * (present @ now.factors)) - by_term[:, None] * now.factors
+        sums, scores = now.sums_and_scores(present)
+        miss = (scores - label) / len(label)
+        slopes = terms_first @ np.column_stack([miss, miss[:, None] * sums])
+        by_term, by_factor = slopes[:, 0], slopes[:, 1:] - slopes[:, :1] * now.factors
         slope = np.concatenate([by_term, by_factor.ravel(), [miss.sum()]])
         slope[:-1] += SHRINKAGE * values[:-1] / size**0.5
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
