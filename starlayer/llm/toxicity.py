@@ -4,6 +4,11 @@ Terms are words and the beginnings of words, which catch inflected forms. The
 machine gives each term a weight and a small vector; the vectors' products
 weigh pairs of terms, so that an insult beside a mention of a group counts for
 more than both apart.
+
+Every term of the training texts can enter the machine. After each fit all of
+them are held against what it still gets wrong, and those that explain it, alone
+or in pairs with known terms, are added, until none is left. Terms that only
+repeat what others tell stay out, however many they are.
 """
 
 from __future__ import annotations
@@ -20,19 +25,23 @@ from pyspark.sql import functions as F
 
 from starlayer.session import materialize
 
-#: Labelled documents that the machine is fitted on at most, chosen by a hash of their doc_id.
+#: Distinct labelled texts that the machine is fitted on at most, chosen by their digest.
 TRAINING_ROWS = 20_000
 TERM_BUCKETS = 1 << 20
 #: Beginnings of words that are terms of their own, in characters.
 PREFIXES = (4, 5, 6)
-#: Hashed terms that the machine knows: those whose presence tells most about the label.
-TERMS = 1024
+#: Terms that are added between two fits at most; the others are looked at again after the next.
+ADDED_TERMS = 256
 FACTORS = 8
 STEPS = 400
+#: Steps of the fits between which terms are added.
+EARLY_STEPS = 100
 STEP_SIZE = 0.05
 SHRINKAGE = 1e-3
-#: A term is known only if its share of the toxic documents lies so many standard deviations from that of the others.
+#: A term explains misses if their sum over its texts lies so many standard deviations from 0 ...
 LEAST_DEVIATION = 4
+#: ... and exceeds what so many texts can add up to, as fewer can't be told from chance.
+CHANCE_TEXTS = 2
 #: Words whose terms a task remembers at most.
 WORDS_IN_MEMORY = 300_000
 SEED = 11
@@ -72,7 +81,7 @@ class FactorizationMachine:
         return self.sums_and_scores(present)[1]
 
 
-def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> FactorizationMachine:
+def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray, steps: int = STEPS) -> FactorizationMachine:
     """Fit by Adam steps over all rows at once."""
     share = min(max(label.mean() if len(label) else 0.0, 1e-3), 1 - 1e-3)
     size = len(known)
@@ -85,7 +94,7 @@ def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> Factorizat
         now = values.astype(np.float32)
         return FactorizationMachine(known, float(now[-1]), now[:size], now[size:-1].reshape(size, FACTORS))
 
-    for step in range(1, STEPS + 1 if size else 1):
+    for step in range(1, steps + 1 if size else 1):
         now = machine()
         sums, scores = now.sums_and_scores(present)
         miss = (scores - label) / len(label)
@@ -98,41 +107,71 @@ def fit(known: np.ndarray, present: np.ndarray, label: np.ndarray) -> Factorizat
     return machine()
 
 
+def _sums_by_term(lists: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """For each bucket, the sum of ``values`` over the texts that hold it."""
+    sums = np.zeros(TERM_BUCKETS)
+    for start in range(0, len(lists), 2000):
+        part = lists[start : start + 2000]
+        sums += np.bincount(np.concatenate(part), np.repeat(values[start : start + 2000], [len(x) for x in part]), TERM_BUCKETS)
+    return sums
+
+
+def fit_all_terms(lists: list[np.ndarray], label: np.ndarray) -> FactorizationMachine:
+    """Fit to texts given as lists of their distinct hashed terms; ``label`` is from 0 to 1."""
+    known, present = np.zeros(0, np.int64), np.zeros((len(lists), 0), np.float32)
+    machine = fit(known, present, label)
+    share = label.mean() if len(label) else 0.0
+    rng = np.random.default_rng(SEED)
+    while 0 < share < 1:
+        scores = machine.scores(present)
+        mixtures = present @ rng.choice(np.array([-1, 1], np.float32), (len(known), FACTORS))
+        deviation = np.zeros(TERM_BUCKETS)
+        for weight in (np.ones(len(lists)), *(mixtures.T if len(known) else ())):
+            spread = np.sqrt(share * (1 - share) * _sums_by_term(lists, weight**2))
+            missed = np.abs(_sums_by_term(lists, (label - scores) * weight))
+            beyond_chance = missed > CHANCE_TEXTS * np.abs(weight).max()
+            deviation = np.maximum(deviation, np.where(beyond_chance, missed / np.maximum(spread, 1e-30), 0))
+        deviation[known] = 0
+        new = np.argsort(-deviation, kind="stable")[:ADDED_TERMS]
+        new = np.sort(new[deviation[new] >= LEAST_DEVIATION])
+        if not len(new):
+            break
+        place = np.full(TERM_BUCKETS, -1)
+        place[new] = np.arange(len(new))
+        added = np.zeros((len(lists), len(new)), np.float32)
+        for row, terms in zip(added, lists):
+            places = place[terms]
+            row[places[places >= 0]] = 1
+        known, present = np.concatenate([known, new]), np.hstack([present, added])
+        machine = fit(known, present, label, EARLY_STEPS)
+    return fit(known, present, label)
+
+
 def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each training document's distinct hashed terms beside its label."""
+    """Each training text's distinct hashed terms beside its label and digest."""
     for batch in batches:
         terms = [np.unique([t for w in distinct_words(x.as_py()) for t in hashed_terms(w)]).astype(np.int32) for x in batch.column(0)]
-        yield pa.record_batch({"terms": pa.array(terms, pa.list_(pa.int32())), "label": batch.column(1)})
+        yield pa.record_batch({"terms": pa.array(terms, pa.list_(pa.int32())), "label": batch.column(1), "digest": batch.column(2)})
 
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> FactorizationMachine:
     """Fit a machine to ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
-    At most ``TRAINING_ROWS`` labels are used, of those for which ``usable``, a
-    condition on doc_id, holds. Rows without a doc_id or a label are left out.
-    Without any label 1 all scores are near 0.
+    Copies of a text count as one, with the mean of their labels. At most
+    ``TRAINING_ROWS`` texts are used, of those for which ``usable``, a condition
+    on doc_id, holds. Rows without a doc_id or a label are left out. Without any
+    label 1 all scores are near 0.
     """
     rows = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("label"))
-    chosen = (rows if usable is None else rows.filter(usable)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs.select("doc_id", "text").join(materialize(chosen, "chosen_labels"), "doc_id").select("text", "label")
-    lists = materialize(texts.mapInArrow(_term_lists, "terms array<int>, label int"), "term_lists")
-
-    toxic, clean = (lists.filter(F.col("label") == x).count() for x in (1, 0))
-    counts = lists.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
-    )
-    share = (F.col("toxic") + F.col("clean")) / max(toxic + clean, 1)
-    spread = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
-    deviation = F.abs(F.col("toxic") / max(toxic, 1) - F.col("clean") / max(clean, 1)) / spread
-    telling = counts.filter("toxic + clean >= 3").withColumn("deviation", deviation).filter(F.col("deviation") >= LEAST_DEVIATION)
-    best = telling.orderBy(F.desc("deviation"), "term").limit(TERMS if toxic else 0)
-    known = np.sort(np.array([r["term"] for r in best.collect()], np.int64))
-
-    held = lists.select("label", F.array_intersect("terms", F.lit(known.tolist()).cast("array<int>")).alias("terms")).toPandas()
-    present = np.zeros((len(held), len(known)), np.float32)
-    for row, terms in zip(present, held["terms"]):
-        row[np.searchsorted(known, terms)] = 1
-    return fit(known, present, held["label"].to_numpy(np.float32))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    labelled = docs.select("doc_id", digest).join(rows if usable is None else rows.filter(usable), "doc_id")
+    distinct = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
+    chosen = F.broadcast(materialize(distinct.orderBy("digest").limit(TRAINING_ROWS), "chosen_labels"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").filter(digest == F.col("digest")).select("text", "label", "digest")
+    lists = texts.mapInArrow(_term_lists, "terms array<int>, label double, digest string").dropDuplicates(["digest"])
+    held = materialize(lists, "term_lists").orderBy("digest").drop("digest").toArrow()
+    terms = [x.values.to_numpy() for x in held["terms"]]
+    return fit_all_terms(terms, held["label"].to_numpy().astype(np.float32))
 
 
 def _score(machine: FactorizationMachine, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

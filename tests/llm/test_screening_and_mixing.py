@@ -71,6 +71,34 @@ def test_held_out_toxic_texts_are_told_apart(make_docs, spark, odd_texts):
 SUFFIXES = ["ka", "lo", "miren", "tu", "sha"]
 
 
+def test_a_much_copied_text_hides_no_insults(make_docs, spark):
+    """The insults and the copied text are made up for this test."""
+    rng = random.Random(8)
+    copied = " ".join("".join(rng.choices("bcdfghjkqwxy", k=8)) for _ in range(1100))
+    texts, labels = [copied] * 200, [1] * 200
+    for i in range(400):
+        labels.append(int(i % 5 == 0))
+        texts.append(words(rng, 60) + labels[-1] * f" {rng.choice(['grumbo', 'skleech'])}{rng.choice(SUFFIXES)}")
+    docs, table = make_docs(texts), spark.createDataFrame([*enumerate(labels)], "doc_id long, toxic int")
+    machine = toxicity.learn(docs, table, F.col("doc_id") % 3 != 1)
+    rows = [r for r in toxicity.toxicity_scores(docs, machine).collect() if r.doc_id >= 200 and r.doc_id % 3 == 1]
+    assert sum((r.score >= 0.7) == labels[r.doc_id] for r in rows) >= 0.97 * len(rows)
+
+
+def test_evenly_spread_terms_count_in_pairs():
+    """Term 2 is as frequent with either label, but decides which of the terms 1 and 3 counts."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    held = rng.random((1500, 3)) < 0.5
+    label = np.where(held[:, 1], held[:, 2], held[:, 0]).astype(np.float32)
+    lists = [np.concatenate([np.flatnonzero(h) + 1, np.unique(rng.integers(10, 3000, 40))]) for h in held]
+    machine = toxicity.fit_all_terms(lists, label)
+    assert {1, 2, 3} <= set(machine.known.tolist())
+    present = np.array([np.isin(machine.known, x) for x in lists], np.float32)
+    assert ((machine.scores(present) >= 0.5) == label).mean() > 0.99
+
+
 def test_no_labels_and_no_documents(make_docs, spark):
     labels = spark.createDataFrame([(0, 0), (1, None)], "doc_id long, toxic int")
     docs = make_docs(["a", "b", None])
