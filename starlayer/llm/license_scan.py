@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: Wording of common licence notices, by label.
-TEMPLATES = {
+NOTICES = {
     "apache-2.0": "licensed under the <<beginOptional>>terms of the<<endOptional>> apache license <<beginOptional>>version<<endOptional>> 2 0",
     "cc-by-nc": "licensed under <<beginOptional>>a creative commons<<endOptional>> cc by nc <<beginOptional>><<var;words=1-2>><<endOptional>>",
     "copyright-notice": "copyright <<var;words=1-8>> all rights reserved",
@@ -32,8 +33,44 @@ TEMPLATES = {
     " <<beginOptional>>version <<var;words=1-1>><<endOptional>>",
     "mit": "<<beginOptional>>licensed<<endOptional>> <<beginOptional>>released<<endOptional>> under the <<beginOptional>>terms of the<<endOptional>>"
     " mit license",
+    "gpl-header": "you can redistribute it and or modify it under the terms of the gnu <<beginOptional>>lesser<<endOptional>>"
+    " <<beginOptional>>library<<endOptional>> <<beginOptional>>affero<<endOptional>> general public license as published by the free software"
+    " foundation <<beginOptional>>either<<endOptional>> version <<var;words=1-2>> of the license"
+    " <<beginOptional>>or at your option any later version<<endOptional>>",
+    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0"
+    " <<beginOptional>>if a copy of the mpl was not distributed with this file you can obtain one at <<var;words=1-1>> mozilla org mpl 2 0<<endOptional>>",
 }
 
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    """Names of the Creative Commons licences in full, with or without a version."""
+    ending = "<<beginOptional>>international<<endOptional>> <<beginOptional>>unported<<endOptional>> <<beginOptional>>public<<endOptional>>"
+    versions = [f"{v} {ending} <<beginOptional>>license<<endOptional>>" for v in ("1 0", "2 0", "2 5", "3 0", "4 0")]
+    names = {}
+    for first, firsts in {"": [""], "-nc": ["noncommercial", "non commercial"]}.items():
+        for last, lasts in {"": [""], "-sa": ["sharealike", "share alike"], "-nd": ["noderivatives", "no derivatives", "noderivs", "no derivs"]}.items():
+            names[f"cc-by{first}{last}"] = tuple(
+                f"creative commons attribution {a} {b} {v}" for a in firsts for b in lasts for v in (*versions, f"{ending} license")
+            )
+    return names
+
+
+def _whole_texts() -> dict[str, str]:
+    """The licences' whole texts, by the names of their files."""
+    found = (files(__package__) / "licences").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in found if f.name.endswith(".txt")}
+
+
+def _together(*groups: dict[str, str | tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    every: dict[str, tuple[str, ...]] = {}
+    for label, wording in (item for group in groups for item in group.items()):
+        every[label] = every.get(label, ()) + ((wording,) if isinstance(wording, str) else wording)
+    return every
+
+
+#: Notices, names and whole texts of common licences, by label.
+TEMPLATES = _together(NOTICES, _creative_commons(), _whole_texts())
+
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;words=(\d+)-(\d+))>>")
 #: ASCII characters that aren't letters or digits part words; capital letters become small.
 _BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -110,14 +147,14 @@ class Automaton:
         return accepted
 
 
-def _scan(phrases: dict[str, str], templates: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(phrases: dict[str, str], templates: dict[str, str | tuple[str, ...]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     starts: dict[bytes, list[tuple[str, bool, Automaton]]] = {}
-    for wording, phrase in ((phrases, True), (templates, False)):
-        for a, b in wording.items():
-            label, template = (b, a) if phrase else (a, b)
-            automaton = Automaton(template)
-            for word in automaton.first_words:
-                starts.setdefault(word, []).append((label, phrase, automaton))
+    wordings = [(label, True, phrase) for phrase, label in phrases.items()]
+    wordings += [(label, False, t) for label, every in _together(templates).items() for t in every]
+    for label, phrase, wording in wordings:
+        automaton = Automaton(wording)
+        for word in automaton.first_words:
+            starts.setdefault(word, []).append((label, phrase, automaton))
     for batch in batches:
         counts, found = [], []
         for text in batch.column(1):
@@ -136,11 +173,11 @@ def _scan(phrases: dict[str, str], templates: dict[str, str], batches: Iterator[
         yield pa.record_batch({"doc_id": batch.column(0), "n_words": pa.array(counts, pa.int64()), "matches": pa.array(found, matches)})
 
 
-def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """(doc_id, n_words, matches) per row of ``docs``: every place of the phrases and templates.
 
-    ``phrases`` maps wording to a label, ``templates`` a label to wording with
-    markup, which must begin with a word or an optional region. A null text
+    ``phrases`` maps wording to a label, ``templates`` a label to one or
+    several wordings with markup, which must begin with a word or an optional region. A null text
     counts as empty: no words, no matches. Rows that repeat a doc_id are scanned
     each for itself, a null doc_id is passed on. Other columns are not read.
     """

@@ -45,6 +45,43 @@ def test_notices_have_their_labels(make_docs):
     ]
 
 
+def test_whole_licences_have_their_labels(make_docs):
+    """Holders are made up for this test; the second of each pair lacks the wording by one word."""
+    texts, expected = [], []
+    for label, wordings in license_scan.TEMPLATES.items():
+        for wording in wordings:
+            text = re.sub(r"<<var;words=(\d+)-\d+>>", lambda m: " Foo" * max(1, int(m[1])), wording)
+            kept = re.sub(r"<<(begin|end)Optional>>", " ", text)
+            while text != (text := re.sub(r"<<beginOptional>>((?!<<beginOptional>>).)*?<<endOptional>>", " ", text, flags=re.S)):
+                pass
+            must = text.split()
+            must[len(must) // 2] = "otherwise"
+            texts += [f"Read this: {kept}", f"Read this: {text}", " ".join(must)]
+            expected += [(label, True), (label, True), (label, False)]
+    rows = license_scan.license_matches(make_docs(texts), phrases={}).collect()
+    assert len(rows) > 60 and {"mit", "isc", "bsd-2-clause", "bsd-3-clause", "mpl-2.0", "gpl-3.0", "apache-2.0", "cc-by-nc-sa"} <= {x for x, _ in expected}
+    for r in rows:
+        label, found = expected[r.doc_id]
+        assert (label in {m.label for m in r.matches}) == found, (label, texts[r.doc_id][:300])
+
+
+def test_licence_names_and_texts_in_prose(make_docs):
+    """The holder is made up for this test."""
+    mit = (
+        "Copyright (c) 2021 Ada Example and friends\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+        " associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use,"
+        " copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished"
+        " to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or"
+        " substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT"
+        " LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL ADA EXAMPLE BE LIABLE FOR"
+        " ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE"
+        " SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    )
+    texts = [mit, mit.replace("merge, ", ""), "Under Creative Commons Attribution 4.0.", "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License"]
+    rows = license_scan.license_matches(make_docs(texts), phrases={}).orderBy("doc_id").collect()
+    assert [{m.label for m in r.matches} for r in rows] == [{"mit"}, set(), {"cc-by"}, {"cc-by-nc-sa"}]
+
+
 def test_held_out_toxic_texts_are_told_apart(make_docs, spark, odd_texts):
     """The insults are invented stems with endings, made up for this test."""
     rng = random.Random(6)
