@@ -20,11 +20,23 @@ EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?!\w)"
 PHONE = r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+#: A country code, perhaps a trunk zero in brackets, and groups of any length.
+ABROAD = (
+    r"(?<![\w+])\+(?=(?:[ ./()-]{0,3}\d){8})[1-9]\d{0,2}(?:[ ./-]?\(0\))?[ ./-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ ./-]?\d{2,8}){1,4}(?!\w)"
+)
+#: National numbers as grouped in France, in Germany and Britain, and in Spain.
+NATIONAL = (
+    r"(?<![\w+])(?!\d{4}(?:[ -]\d{4}){3})(?:0\d(?:[ .-]\d{2}){4}"
+    r"|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])(?:\d{5,8}|\d{3,4}[ -]\d{3,4}|\d{3}[ -]\d{2}[ -]\d{2})"
+    r"|(?<!\d[ .,])[6-9]\d{2}(?:(?: \d{3}){2}|(?: \d{2}){3})(?! \d{3}(?!\d)))(?!\w)"
+)
+#: Country codes have one to three digits, told by the first two.
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./-])\d{2}\1\d{4})(?![\w/-]|\.\d)"
+DATE = r"(?<![\w./-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}([./-])\d{1,2}\1\d{4})(?:(?=T\d\d)|(?![\w/-]|\.\d))"
 ACCESS_KEY = r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?!\w)"
 #: The date's group must be the first, as its pattern refers to it by number.
-ANY = "|".join([DATE, EMAIL, IPV4, CARD, PHONE, SOCIAL, ACCESS_KEY])
+ANY = "|".join([DATE, EMAIL, IPV4, CARD, PHONE, ABROAD, NATIONAL, SOCIAL, ACCESS_KEY])
 
 #: Dates stay in their century of 75 * 487 days, counted from 1930-01-01, a day of this number.
 CENTURY_LEFT, CENTURY_RIGHT = 75, 487
@@ -129,17 +141,23 @@ def pseudonym(value: Column, key: str) -> Column:
     card = _refill(value, F.concat(body, check.cast("string")))
 
     phone = _refill(value, F.concat(F.substr(digits, F.lit(1), n - 10), permute_text(F.substr(digits, n - 9, F.lit(10)), key)))
+    before = F.when(value.startswith("+"), F.regexp_extract(digits, f"^(?:{COUNTRY})0?", 0)).otherwise(F.regexp_extract(digits, "^0?", 0))
+    other_phone = _refill(value, F.concat(before, permute_text(F.substr(digits, F.length(before) + 1), key)))
     social = _refill(value, permute_text(digits, key))
 
-    year_first = value.rlike(r"^\d{4}-")
-    day_first = F.try_to_timestamp(F.regexp_replace(value, "[./]", "-"), F.lit("dd-MM-yyyy")).cast("date")
-    month_first = F.try_to_timestamp(F.regexp_replace(value, "[./]", "-"), F.lit("MM-dd-yyyy")).cast("date")
-    day = F.when(year_first, F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")).otherwise(F.coalesce(day_first, month_first))
+    def written(day: Column, form: str) -> Column:
+        """The day in ``form``, with leading zeros only if the value has all digits."""
+        return F.when(F.length(value) == 10, F.date_format(day, form.replace("d", "dd").replace("M", "MM"))).otherwise(F.date_format(day, form))
+
+    year_first = value.rlike(r"^\d{4}[/-]")
+    dashed = F.regexp_replace(value, "[./]", "-")
+    day_first, month_first, ordered = (F.try_to_timestamp(dashed, F.lit(form)).cast("date") for form in ("d-M-yyyy", "M-d-yyyy", "yyyy-M-d"))
+    day = F.when(year_first, ordered).otherwise(F.coalesce(day_first, month_first))
     place = F.pmod(F.unix_date(day) - CENTURY_START, F.lit(CENTURY_LEFT * CENTURY_RIGHT))
     turned = permute_pair(F.floor(place / CENTURY_RIGHT), place % CENTURY_RIGHT, (CENTURY_LEFT, CENTURY_RIGHT), key)
     new_day = F.date_add(day, (turned["l"] * CENTURY_RIGHT + turned["r"] - place).cast("int"))
-    short = F.when(day_first.isNotNull(), F.date_format(new_day, "dd-MM-yyyy")).otherwise(F.date_format(new_day, "MM-dd-yyyy"))
-    date = F.when(year_first, F.date_format(new_day, "yyyy-MM-dd")).otherwise(F.replace(short, F.lit("-"), F.substr(value, F.lit(3), F.lit(1))))
+    new_date = F.when(year_first, written(new_day, "yyyy-M-d")).when(day_first.isNotNull(), written(new_day, "d-M-yyyy")).otherwise(written(new_day, "M-d-yyyy"))
+    date = F.replace(new_date, F.lit("-"), F.regexp_extract(value, "[./-]", 0))
 
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
@@ -149,6 +167,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(CARD), F.when(luhn_sum(digits) % 10 == 0, card).otherwise(value))
         .when(whole(SOCIAL), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"), social).otherwise(value))
         .when(whole(PHONE), phone)
+        .when(whole(ABROAD) | whole(NATIONAL), other_phone)
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substr(value, F.lit(5)), key)))
         .otherwise(permute_text(value, key, letters=6))
     )
@@ -158,8 +177,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """(doc_id, text, n_replaced) per row of ``docs``: whole texts with personal data replaced.
 
     Replaced are e-mail names, IPv4 addresses, card numbers with a right check
-    digit, ten-digit phone numbers with separators (any country code stays),
-    social security numbers, dates and access keys. Equal values in another
+    digit, phone numbers with a country code, which stays, or grouped as in North
+    America, Britain, France, Germany or Spain, social security numbers, dates
+    and access keys. Equal values in another
     notation get equal pseudonyms in that notation. A null text stays null with
     nothing replaced. Rows that repeat a doc_id are treated alike, a null doc_id
     is passed on. Other columns are not read.

@@ -190,6 +190,26 @@ def test_values_keep_their_form_and_links(make_docs):
         assert (rows[i].text, rows[i].n_replaced) == (text, 0)
 
 
+def test_dates_and_phones_of_other_countries(make_docs):
+    """Numbers are made up for this test."""
+    values = [
+        "5.3.1980", "3/25/1980", "2024-5-1", "2024/05/01", "01 23 45 67 89", "+33 1 23 45 67 89", "+49 30 1234567", "030 1234567", "030/1234567", "+49 (0)30 1234567",
+        "+44 20 7946 0958", "020 7946 0958", "+34 912 345 678", "912 34 56 78", "+491701234567", "0170 1234567", "(030) 123 45 67",
+    ]
+    alike = ["31.2.1980", "1.2.3", "0123 4567 8901 2345", "1 612 345 678", "+5 %", "2024-05-01-7"]
+    texts = [f"a {v}, b" for v in values] + ["at 2024-05-01T10:00Z", *alike]
+    rows = [r.text for r in pseudonyms.pseudonymise(make_docs(texts), "k").orderBy("doc_id").collect()]
+    new = {v: t[2:-3] for v, t in zip(values, rows)}
+    assert all(v != w and (re.sub(r"\d+", "9", v) == re.sub(r"\d+", "9", w)) for v, w in new.items()), new
+    assert all(re.sub(r"\d", "9", v) == re.sub(r"\d", "9", new[v]) for v in values[3:])
+    assert rows[len(values)] == f"at {new['2024/05/01'].replace('/', '-')}T10:00Z"
+    assert [int(x) for x in new["2024-5-1"].split("-")] == [int(x) for x in new["2024/05/01"].split("/")]
+    bare = {v: re.sub(r"\D", "", w) for v, w in new.items()}
+    for abroad, national in (("+33 1 23 45 67 89", "01 23 45 67 89"), ("+49 30 1234567", "030 1234567"), ("+44 20 7946 0958", "020 7946 0958"), ("+34 912 345 678", "912 34 56 78"), ("+491701234567", "0170 1234567")):
+        assert abroad[1:3] == bare[abroad][:2] and bare[abroad][2:] == bare[national][-len(bare[abroad]) + 2 :]
+    assert rows[len(values) + 1 :] == alike
+
+
 def test_pseudonyms_are_permutations(spark):
     pairs = spark.range(75 * 487).select(pseudonyms.permute_pair(F.floor(F.col("id") / 487), F.col("id") % 487, (75, 487), "k").alias("p"))
     assert pairs.distinct().count() == 75 * 487
