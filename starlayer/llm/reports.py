@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import (
+    bpe,
     exact_dedup,
     lattice_dedup,
     license_scan,
@@ -102,3 +103,14 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints and near-duplicate groups of all documents, by shingles of 4 words and at most 4 differing bits."""
     return simhash_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its token ids and of the text that they decode to."""
+    texts = bpe.decode(bpe.encode(_table(spark, folder, "documents")))
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
