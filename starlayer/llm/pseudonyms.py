@@ -10,6 +10,7 @@ without the key.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,14 @@ ACCESS_KEY = r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?!\w)"
 #: The date's group must be the first, as its pattern refers to it by number.
 ANY = "|".join([DATE, EMAIL, IPV4, CARD, PHONE, ABROAD, NATIONAL, SOCIAL, ACCESS_KEY])
 
-#: Dates stay in their century of 75 * 487 days, counted from 1930-01-01, a day of this number.
-CENTURY_LEFT, CENTURY_RIGHT = 75, 487
-CENTURY_START = -14610
+#: Four years from a leap year on, by days since their first one: the days up to the 12th of a month, and the later ones.
+#: These are permuted apart, as of a date like 05/07/1987 either number may be the day.
+FOUR_YEARS = [date(2000, 1, 1) + timedelta(i) for i in range(1461)]
+EARLY_DAYS = [i for i, day in enumerate(FOUR_YEARS) if day.day <= 12]
+LATER_DAYS = [i for i, day in enumerate(FOUR_YEARS) if day.day > 12]
+#: Dates stay in their hundred years, of which one begins with this year. These have so many early and later days.
+HUNDRED_YEARS_FROM = 1932
+EARLY_SIZES, LATER_SIZES = (120, 120), (125, 177)
 
 
 def _feistel(left: Column, right: Column, step: Callable[[Column, Column, Column, int], Column]) -> Column:
@@ -63,7 +69,7 @@ def _number(hexes: Column) -> Column:
     return F.conv(hexes, 16, 10).cast("long")
 
 
-def permute_pair(left: Column, right: Column, sizes: tuple[int, int], key: str) -> Column:
+def permute_pair(left: Column, right: Column, sizes: tuple[int | Column, int | Column], key: str) -> Column:
     """Permute pairs of whole numbers below ``sizes``; returns a struct (l, r)."""
     return _feistel(
         left.cast("long"),
@@ -124,6 +130,37 @@ def _refill(value: Column, digits: Column) -> Column:
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def permute_day(day: Column, key: str) -> Column:
+    """Another day within the same hundred years; days up to the 12th of a month stay such."""
+
+    def permuted(day: Column) -> Column:
+        early = F.dayofmonth(day) <= 12
+        left, right = (F.when(early, a).otherwise(b) for a, b in zip(EARLY_SIZES, LATER_SIZES))
+        days = F.when(early, F.lit(EARLY_DAYS)).otherwise(F.lit(LATER_DAYS))
+        size = F.when(early, len(EARLY_DAYS)).otherwise(len(LATER_DAYS))
+        since = F.pmod(F.year(day) - HUNDRED_YEARS_FROM, F.lit(100))
+        alike = F.make_date(2000 + since % 4, F.month(day), F.dayofmonth(day))
+        place = F.floor(since / 4) * size + F.array_position(days, F.datediff(alike, F.lit(FOUR_YEARS[0]))) - 1
+
+        def moved(place: Column) -> Column:
+            return _with(permute_pair(F.floor(place / right), place % right, (left, right), key), lambda p: p["l"] * right + p["r"])
+
+        def at(place: Column) -> Column:
+            alike = F.date_add(F.lit(FOUR_YEARS[0]), F.element_at(days, (place % size + 1).cast("int")))
+            years = F.year(day) - since + F.floor(place / size) * 4 - 2000
+            return _with(alike, lambda d: F.try_to_date(F.format_string("%04d-%s", years + F.year(d), F.date_format(d, "MM-dd")), "yyyy-MM-dd"))
+
+        # Some hundred years lack one leap day; what falls on it moves once more.
+        return _with(_with(place, moved), lambda p: F.coalesce(at(p), at(moved(p))))
+
+    return _with(day, permuted)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its validation stays as it is."""
     digits = F.regexp_replace(value, r"\D", "")
@@ -153,10 +190,11 @@ def pseudonym(value: Column, key: str) -> Column:
     dashed = F.regexp_replace(value, "[./]", "-")
     day_first, month_first, ordered = (F.try_to_timestamp(dashed, F.lit(form)).cast("date") for form in ("d-M-yyyy", "M-d-yyyy", "yyyy-M-d"))
     day = F.when(year_first, ordered).otherwise(F.coalesce(day_first, month_first))
-    place = F.pmod(F.unix_date(day) - CENTURY_START, F.lit(CENTURY_LEFT * CENTURY_RIGHT))
-    turned = permute_pair(F.floor(place / CENTURY_RIGHT), place % CENTURY_RIGHT, (CENTURY_LEFT, CENTURY_RIGHT), key)
-    new_day = F.date_add(day, (turned["l"] * CENTURY_RIGHT + turned["r"] - place).cast("int"))
-    new_date = F.when(year_first, written(new_day, "yyyy-M-d")).when(day_first.isNotNull(), written(new_day, "d-M-yyyy")).otherwise(written(new_day, "M-d-yyyy"))
+    new_day = F.when(F.year(day).between(HUNDRED_YEARS_FROM % 100 + 100, HUNDRED_YEARS_FROM % 100 + 9899), permute_day(day, key))
+    new_date = _with(
+        new_day,
+        lambda d: F.when(year_first, written(d, "yyyy-M-d")).when(day_first.isNotNull(), written(d, "d-M-yyyy")).otherwise(written(d, "M-d-yyyy")),
+    )
     date = F.replace(new_date, F.lit("-"), F.regexp_extract(value, "[./-]", 0))
 
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -180,7 +218,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     digit, phone numbers with a country code, which stays, or grouped as in North
     America, Britain, France, Germany or Spain, social security numbers, dates
     and access keys. Equal values in another
-    notation get equal pseudonyms in that notation. A null text stays null with
+    notation get equal pseudonyms in that notation, different values different ones. A null text stays null with
     nothing replaced. Rows that repeat a doc_id are treated alike, a null doc_id
     is passed on. Other columns are not read.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 from collections import Counter, defaultdict
@@ -217,6 +218,31 @@ def test_pseudonyms_are_permutations(spark):
     assert texts.filter("t rlike '^[0-9]{4}$'").distinct().count() == 10_000
 
 
+def test_days_of_a_century_have_their_own_pseudonyms_in_all_notations(spark, make_docs):
+    for first in (dt.date(1932, 1, 1), dt.date(1832, 1, 1)):  # the second lacks a leap day
+        days = [first + dt.timedelta(i) for i in range((first.replace(year=first.year + 100) - first).days)]
+        new = [r.d for r in spark.createDataFrame([(d,) for d in days], "d date").select(pseudonyms.permute_day(F.col("d"), "k").alias("d")).collect()]
+        assert sorted(new) == days
+    forms = ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%Y/%m/%d"]
+    some = days[::7]
+    rows = pseudonyms.pseudonymise(make_docs([" , ".join(d.strftime(f) for f in forms) for d in some]), "k").collect()
+    read = defaultdict(set)
+    for row in rows:
+        for form, text in zip(forms, row.text.split(" , ")):
+            day = some[row.doc_id]
+            if form == "%m/%d/%Y" and day.day <= 12:  # reads as day first
+                day = day.replace(month=day.day, day=day.month)
+            read[text.replace("/", "-").replace(".", "-")].add(day)
+    assert all(len(d) == 1 for d in read.values())
+
+
+def test_pseudonyms_of_odd_tables(make_docs):
+    docs = make_docs([(1, "on 2021-02-28"), (1, "on 2021-02-28"), (None, "on 28.02.2021"), (None, None)])
+    rows = pseudonyms.pseudonymise(docs, "k").collect()
+    assert len(rows) == 4 and len({r.text for r in rows if r.doc_id == 1}) == 1 and [r.n_replaced for r in rows if r.text is None] == [0]
+    assert pseudonyms.pseudonymise(docs.filter("false"), "k").collect() == []
+
+
 def test_sources_reach_their_weights(make_docs, spark):
     texts = ["x" * 99] * 6000
     docs = make_docs(texts, source=lambda i: None if i % 10 == 0 else "large" if i % 10 < 9 else "small")
