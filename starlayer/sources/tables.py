@@ -1,20 +1,26 @@
 """Layer tables addressed by path, and managed tables in the Spark catalog.
 
 Bronze and silver writes may replace a table's schema; gold writes and catalog
-publishing refuse a stored schema with other column names or types. A file
-overwrite is not atomic: a run stopped midway leaves the table to be rebuilt by
-the next run, which every job here does from its inputs.
+publishing refuse a stored schema with other column names or types. Every write
+goes to a folder of its own, and the table is then switched to it. So a run that
+stops midway leaves the old rows, and whoever has opened a table can read it to
+the end, even if another session publishes it anew. Formats with transactions
+of their own, such as Delta, are written in place.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starlayer.sources.versions import Versions
+
+#: Formats whose own log makes a write take effect in one step.
+TRANSACTIONAL = {"delta"}
+
 
 class SchemaMismatch(ValueError):
     """A write would change the column names or types of a stored table."""
@@ -29,49 +35,48 @@ def _check_same_shape(stored: StructType, new: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: stored columns {_shape(stored)} differ from {_shape(new)}")
 
 
-def _norm(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path.rstrip("/")
-
-
-def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = _norm(path) + "/"
-    for f in df.inputFiles():
-        if _norm(f).startswith(target):
-            raise ValueError(f"refusing to overwrite {path}: the rows being written are read from it")
-
-
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Current contents of a layer table, with its stored types."""
-    return spark.read.format(fmt).load(path)
+    """Current contents of a layer table, with its stored types.
+
+    A folder of plain files, written by others, is read as it is.
+    """
+    parts = sorted(Versions(spark, path).current().values()) if fmt not in TRANSACTIONAL else []
+    return spark.read.format(fmt).load(parts or path)
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table stored at path, or None when there is none."""
     try:
-        return spark.read.format(fmt).load(path).schema
+        return table_scan(spark, path, fmt).schema
     except AnalysisException:
         return None
 
 
+def write_part(df: DataFrame, path: str, fmt: str = "parquet", part: str = "all") -> None:
+    """Write rows as the new version of one part of a table; other parts stay."""
+    versions = Versions(df.sparkSession, path)
+    folder = versions.new_folder()
+    df.write.format(fmt).save(folder)
+    versions.switch(folder, part)
+
+
 def overwrite_replace_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a table's rows and schema."""
-    _refuse_self_overwrite(df, path)
-    writer = df.write.format(fmt).mode("overwrite")
-    if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    writer.save(path)
+    """Replace a table's rows and schema; they may be made from the table itself."""
+    if fmt in TRANSACTIONAL:
+        df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
+    else:
+        write_part(df, path, fmt)
 
 
 def overwrite_keep_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's rows; a stored table with other columns or types is refused."""
-    _refuse_self_overwrite(df, path)
     stored = stored_schema(df.sparkSession, path, fmt)
     if stored is not None:
         _check_same_shape(stored, df.schema, path)
-    df.write.format(fmt).mode("overwrite").save(path)
+    if fmt in TRANSACTIONAL:
+        df.write.format(fmt).mode("overwrite").save(path)
+    else:
+        write_part(df, path, fmt)
 
 
 def catalog_table_schema(spark: SparkSession, name: str) -> StructType | None:
@@ -92,31 +97,43 @@ def _qualified(spark: SparkSession, name: str) -> str:
 def save_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Create or replace a managed table in the current database.
 
-    A replacement with other column names or types is refused. A new table is
-    entered in the catalog before it gets its rows, so a run that stops while
-    writing them leaves a table that the next run replaces.
+    A replacement with other column names or types is refused. Each call writes
+    a snapshot below the database's folder and switches the table to it. Earlier
+    snapshots stay for their readers; see ``old_snapshots``.
+
+    If files that this catalog doesn't know lie in a new table's own folder,
+    they may be another session's, so they stay. Spark then can't manage the
+    table, and it is created as an external one.
     """
     spark = df.sparkSession
+    if fmt in TRANSACTIONAL:
+        df.write.format(fmt).mode("overwrite").saveAsTable(_qualified(spark, name))
+        return
     stored = catalog_table_schema(spark, name)
-    if stored is None:
-        _empty_table_folder(df, name)
-        df.limit(0).write.format(fmt).saveAsTable(_qualified(spark, name))
-    else:
+    if stored is not None:
         _check_same_shape(stored, df.schema, name)
-    df.write.format(fmt).insertInto(_qualified(spark, name), overwrite=True)
+    versions = Versions(spark, _snapshots(spark, name))
+    folder = versions.new_folder()
+    df.write.format(fmt).save(folder)
+    if stored is None:
+        try:
+            spark.catalog.createTable(_qualified(spark, name), source=fmt, schema=df.schema)
+        except PySparkException as e:
+            if e.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            spark.catalog.createTable(_qualified(spark, name), path=folder, source=fmt, schema=df.schema)
+    spark.sql(f"ALTER TABLE {_qualified(spark, name)} SET LOCATION '{folder}'")
+    versions.switch(folder)
 
 
-def _empty_table_folder(df: DataFrame, name: str) -> None:
-    """Overwrite with nothing what a catalog that is gone has left in a new table's folder.
+def _snapshots(spark: SparkSession, name: str) -> str:
+    database = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri
+    return f"{database.rstrip('/')}/_snapshots/{name.lower()}"
 
-    Spark refuses to create a managed table over existing files. An empty
-    partitioned write replaces them and adds no file of its own.
-    """
-    spark = df.sparkSession
-    folder = f"{spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{name.lower()}"
-    nothing = df.limit(0).withColumn("__part", F.lit(0))
-    writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy("__part").parquet(folder)
+
+def old_snapshots(spark: SparkSession, name: str) -> list[str]:
+    """Folders with earlier rows of a published table, to be deleted when nobody reads them any more."""
+    return Versions(spark, _snapshots(spark, name)).superseded()
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:

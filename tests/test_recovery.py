@@ -66,7 +66,7 @@ def test_league_table_takes_corrections_and_survives_an_unreadable_log(spark, sc
     try:
         if not os.access(log, os.R_OK):
             with pytest.raises(Exception):
-                streams.LeagueTableSink(root)(spark.createDataFrame([], CLEAN), 9)
+                streams.LeagueTableSink(root).table(spark)
     finally:
         os.chmod(log, 0o644)
     assert run() == corrected
@@ -81,12 +81,14 @@ def test_a_log_that_cannot_be_read_stops_the_batch(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/league")
 
 
-def test_publishing_over_files_of_a_stopped_run(spark, database):
+def test_publishing_where_files_of_another_session_lie(spark, database):
     spark.range(5).write.parquet(f"{database}/dim_x")
     for _ in range(2):
         save_catalog_table(spark.createDataFrame([(1, "a")], "k int, v string"), "dim_x")
         assert [tuple(r) for r in spark.table("dim_x").collect()] == [(1, "a")]
-    assert spark.catalog.getTable("dim_x").tableType == "MANAGED"
+    assert spark.read.parquet(f"{database}/dim_x").count() == 5
+    save_catalog_table(spark.range(1), "dim_y")
+    assert spark.catalog.getTable("dim_y").tableType == "MANAGED"
 
 
 def test_audit_tells_absent_tables_and_mere_views(spark, database):

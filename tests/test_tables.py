@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ from starlayer.sources.tables import (
     catalog_table_schema,
     overwrite_keep_schema,
     save_catalog_table,
+    table_scan,
+    write_part,
 )
+from starlayer.sources.versions import Versions
 
 
 def test_round_trip_keeps_values_and_types(spark, scratch_dir):
@@ -33,15 +38,61 @@ def test_keep_schema_refuses_other_types(spark, scratch_dir):
     overwrite_keep_schema(spark.createDataFrame([(1,)], "a int"), path)
     with pytest.raises(SchemaMismatch):
         overwrite_keep_schema(spark.createDataFrame([("1",)], "a string"), path)
-    assert spark.read.parquet(path).collect()[0]["a"] == 1
+    assert table_scan(spark, path).collect()[0]["a"] == 1
 
 
-def test_replace_refuses_to_overwrite_its_own_input(spark, scratch_dir):
+def test_a_table_can_be_replaced_from_itself(spark, scratch_dir):
     store = TableStore(scratch_dir)
     stored = store.replace(spark.createDataFrame([(1,)], "a int"), "silver", "x")
+    assert store.replace(stored.withColumn("a", F.col("a") + 1), "silver", "x").collect()[0]["a"] == 2
+    assert stored.collect()[0]["a"] == 1  # those who opened the table before read on
+
+
+def test_a_write_that_stops_leaves_the_old_rows(spark, scratch_dir):
+    store = TableStore(scratch_dir)
+    store.replace(spark.range(3), "silver", "x")
+    with pytest.raises(Exception):
+        store.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("other")), "silver", "x")
+    assert store.read(spark, "silver", "x").count() == 3
+    spark.range(5).write.parquet(Versions(spark, store.path("silver", "x")).new_folder())  # written whole, not yet switched to
+    assert store.read(spark, "silver", "x").count() == 3
+
+
+def test_parts_have_versions_of_their_own(spark, scratch_dir):
+    for part, n in (("a", 1), ("b", 10), ("a", 2)):
+        write_part(spark.range(n), scratch_dir, part=part)
+    assert table_scan(spark, scratch_dir).count() == 12
+    versions = Versions(spark, scratch_dir)
+    assert len(versions.history("a")) == 2 and versions.superseded() == versions.history("a")[:1]
     with pytest.raises(ValueError):
-        store.replace(stored.withColumn("a", F.col("a") + 1), "silver", "x")
-    assert store.read(spark, "silver", "x").collect()[0]["a"] == 1
+        write_part(spark.range(1), scratch_dir, part="a/b")
+    with pytest.raises(FileExistsError):
+        versions.switch(versions.current()["a"], "a")
+
+
+def test_two_sessions_publish_the_same_table(scratch_dir):
+    """Each session has a catalog of its own, kept in memory, over one warehouse folder."""
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from starlayer.sources.tables import save_catalog_table, read_catalog_table
+folder, n = sys.argv[1], int(sys.argv[2])
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", folder).getOrCreate())
+save_catalog_table(spark.range(n), "shared")
+table = read_catalog_table(spark, "shared")
+print("published", flush=True)
+sys.stdin.readline()
+print(table.count(), spark.table("shared").count(), spark.catalog.getTable("shared").tableType, flush=True)
+"""
+    sessions = []
+    for n in (3, 5):
+        session = subprocess.Popen([sys.executable, "-c", script, f"{scratch_dir}/warehouse", str(n)],
+                                   stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True)
+        sessions.append(session)
+        assert session.stdout.readline() == "published\n"
+    said = [session.communicate("\n", timeout=120)[0] for session in sessions]
+    assert said == ["3 3 MANAGED\n", "5 5 MANAGED\n"]
 
 
 def test_catalog_publish_refuses_schema_change(spark, scratch_dir):
