@@ -8,23 +8,29 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.functions.parse import year_to_date
 from starlayer.operators.checks import catalog_audit as audit_catalog
 from starlayer.operators.checks import preview_rows, readback_check as compare_readback
 from starlayer.operators.checks import typing_report as type_report
 from starlayer.operators.conform import sort_rows
 from starlayer.operators.profile import null_profile, null_profile_long
+from starlayer.operators.registry import KeyRegistry
 from starlayer.plans import form as form_plan
 from starlayer.plans import graphs as graph_plan
 from starlayer.plans import match_facts
 from starlayer.plans import matches as match_plan
 from starlayer.plans import quality as quality_plan
 from starlayer.plans import season_stats as stats_plan
+from starlayer.plans import star_loads
 from starlayer.plans import warehouse as wh
-from starlayer.session import new_work_root
-from starlayer.sources.tables import TableStore
+from starlayer.session import materialize, new_work_root
+from starlayer.sources.tables import TableStore, table_scan
+from starlayer.sources.versions import Versions
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -32,10 +38,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     return spark.read.format(fmt).load(f"{source_dir.rstrip('/')}/{name}.{fmt}")
 
 
-def new_warehouse(spark: SparkSession, source_dir: str) -> wh.Warehouse:
+def new_warehouse(spark: SparkSession, source_dir: str, watch: bool = False) -> wh.Warehouse:
     """A warehouse build over the raw inputs of a folder, in a fresh work folder."""
     root = new_work_root(spark, "warehouse")
-    return wh.Warehouse(spark, wh.RawInputs.from_tables(spark, source_dir), TableStore(root))
+    return wh.Warehouse(spark, wh.RawInputs.from_tables(spark, source_dir), TableStore(root), watch=watch)
 
 
 # ------------------------------------------------------------ bronze / silver
@@ -198,18 +204,46 @@ def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_catalog(spark, list(wh.CATALOG_TABLES))
 
 
+def star_releases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star without its latest season, then with it, as two releases, and count both releases' rows."""
+    raw = wh.RawInputs.from_tables(spark, source_dir)
+    season = year_to_date("season")
+    latest = raw.standings.agg(F.max(season)).first()[0]
+    earlier = raw.standings.filter(F.coalesce(season < F.lit(latest), F.lit(True)))
+    root = new_work_root(spark, "releases")
+    releases = Versions(spark, f"{root}/star")
+    for number, standings in enumerate((earlier, raw.standings), 1):
+        build = wh.Warehouse(spark, replace(raw, standings=standings), TableStore(f"{root}/layers{number}"))
+        star_loads.publish_release(build, releases)
+    return star_loads.release_report(spark, releases)
+
+
+def star_load_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star's past seasons, then the latest one on top, with keys that last; returns the stored fact."""
+    rows = materialize(
+        star_loads.star_rows(_silver_standings(spark, source_dir), _silver_teams(spark, source_dir), read_source(spark, source_dir, "team_logos")),
+        "star_rows",
+    )
+    root = new_work_root(spark, "star-loads")
+    keys, fact = KeyRegistry(spark, f"{root}/keys"), f"{root}/fact"
+    latest = rows.agg(F.max("ano")).first()[0]
+    for seasons in (F.col("ano") < F.lit(latest), F.col("ano") == F.lit(latest)):
+        star_loads.load_seasons(rows.filter(seasons), keys, fact)
+    return table_scan(spark, fact)
+
+
 # ------------------------------------------------------------ checks
 
 
 def readback_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows written versus rows stored for the eight bronze and silver tables."""
-    build = new_warehouse(spark, source_dir)
+    build = new_warehouse(spark, source_dir, watch=True)
     parts = []
     for layer in ("bronze", "silver"):
-        for source, job in (("teams", "teams"), ("standings", "standings"),
-                            ("results", "results"), ("logos", "logos")):
+        for source in ("teams", "standings", "results", "logos"):
             stored = getattr(build, layer)(source)
-            parts.append(compare_readback(f"{layer}_{job}", build.written[(layer, source)], stored))
+            key = (layer, source)
+            parts.append(compare_readback(f"{layer}_{source}", build.written[key], stored, build.contents[key]))
     return _union(parts)
 
 
@@ -227,11 +261,13 @@ def results_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typing_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Types and NULL counts before and after silver typing, per column."""
-    build = new_warehouse(spark, source_dir)
-    return _union([
-        type_report(s, build.bronze(s), build.silver(s)) for s in ("teams", "standings", "results", "logos")
-    ])
+    """Types and NULL counts before and after silver typing, per column, as measured while both layers were written."""
+    build = new_warehouse(spark, source_dir, watch=True)
+    parts = []
+    for source in ("teams", "standings", "results", "logos"):
+        build.silver(source)
+        parts.append(type_report(spark, source, build.contents[("bronze", source)], build.contents[("silver", source)]))
+    return _union(parts)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -584,7 +620,7 @@ def _silver_expr(raw: str, typ: str) -> str:
     from starlayer.plans import sqltext
 
     if typ == "int":
-        return sqltext.lenient_int(raw)
+        return sqltext.lenient_score(raw) if raw.endswith("_score") else sqltext.lenient_int(raw)
     if typ == "date":
         return sqltext.day_month_year(raw) if raw == "date" else sqltext.year_date(raw)
     return raw

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.operators.profile import null_profile_long
-
 
 def preview_rows(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> DataFrame:
     """The first n rows under a total order (a top-n, not a full sort)."""
@@ -16,12 +16,56 @@ def preview_rows(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> D
     return df.orderBy(*cols).limit(n)
 
 
-def readback_check(table_name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Contents:
+    """What a table holds, in numbers: its rows, a digest that doesn't depend on their order, and NULLs by column."""
+
+    rows: int
+    digest: tuple[int, int]
+    types: dict[str, str]
+    nulls: dict[str, int]
+
+
+def _measures(df: DataFrame) -> list[Column]:
+    """Aggregates for ``Contents``; row hashes also cover which values are NULL, as the hash itself skips them."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = [*cols, *(c.isNull() for c in cols)]
+    digests = [F.sum(F.xxhash64(F.lit(seed), *hashed).cast("decimal(20,0)")).alias(f"digest_{seed}") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), *digests, *(F.count_if(c.isNull()).alias(f"nulls_{i}") for i, c in enumerate(cols))]
+
+
+def _contents(df: DataFrame, found: Mapping[str, Any]) -> Contents:
+    return Contents(
+        found["rows"],
+        (int(found["digest_1"] or 0), int(found["digest_2"] or 0)),
+        dict(df.dtypes),
+        {c: found[f"nulls_{i}"] for i, c in enumerate(df.columns)},
+    )
+
+
+def contents(df: DataFrame) -> Contents:
+    """Measure a table in one pass, in which no row leaves its task."""
+    return _contents(df, df.agg(*_measures(df)).first().asDict())
+
+
+def watched(df: DataFrame) -> tuple[DataFrame, Callable[[], Contents]]:
+    """``df``, to be written once, and a function that then tells what was written without reading it again."""
+    seen = Observation()
+    return df.observe(seen, *_measures(df)), lambda: _contents(df, seen.get)
+
+
+def readback_check(table_name: str, expected: DataFrame, stored: DataFrame, written: Contents | None = None) -> DataFrame:
     """Compare rows a job wrote with rows read back, counting with multiplicity.
 
-    Both sides go through one aggregate, which counts every distinct row's
-    copies on either side.
+    If both sides have the same digest, nothing is missing, and no row is
+    shuffled. Else both go through one aggregate, which counts every distinct
+    row's copies on either side. ``written`` saves making the expected rows again
+    for the digest.
     """
+    schema = "table_name string, expected_rows bigint, stored_rows bigint, missing_rows bigint, surplus_rows bigint"
+    held, found = written or contents(expected), contents(stored.select(*expected.columns))
+    if (held.rows, held.digest) == (found.rows, found.digest):
+        return expected.sparkSession.createDataFrame([(table_name, held.rows, found.rows, 0, 0)], schema)
     cols = expected.columns
     sides = expected.select("*", F.lit(1).alias("__e"), F.lit(0).alias("__s")).unionByName(
         stored.select(*cols, F.lit(0).alias("__e"), F.lit(1).alias("__s"))
@@ -40,35 +84,15 @@ def readback_check(table_name: str, expected: DataFrame, stored: DataFrame) -> D
     )
 
 
-def typing_report(table_name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per column of ``after``: both types and both NULL counts, and values lost to typing."""
-    spark: SparkSession = after.sparkSession
-    types = spark.createDataFrame(
-        [
-            (c, dict(before.dtypes).get(c), t)
-            for c, t in after.dtypes
-        ],
-        "column_name string, bronze_type string, silver_type string",
-    )
-    b = null_profile_long(before, table_name).select(
-        "column_name", F.col("null_count").alias("bronze_nulls")
-    )
-    a = null_profile_long(after, table_name).select(
-        "column_name", F.col("null_count").alias("silver_nulls")
-    )
-    return (
-        types.join(a, "column_name", "left")
-        .join(b, "column_name", "left")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "bronze_type",
-            "silver_type",
-            F.col("bronze_nulls").cast("bigint"),
-            F.col("silver_nulls").cast("bigint"),
-            (F.col("silver_nulls") - F.col("bronze_nulls")).cast("bigint").alias("lost_values"),
-        )
-    )
+def typing_report(spark: SparkSession, table_name: str, before: Contents, after: Contents) -> DataFrame:
+    """Per column of the typed table: both types and both NULL counts, and values lost to typing."""
+    rows = [
+        (table_name, c, before.types.get(c), after.types[c], before.nulls.get(c), n, None if c not in before.nulls else n - before.nulls[c])
+        for c, n in after.nulls.items()
+    ]
+    schema = ("table_name string, column_name string, bronze_type string, silver_type string, "
+              "bronze_nulls bigint, silver_nulls bigint, lost_values bigint")
+    return spark.createDataFrame(rows, schema)
 
 
 def catalog_audit(spark: SparkSession, names: Sequence[str]) -> DataFrame:

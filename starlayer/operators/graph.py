@@ -100,6 +100,8 @@ def random_walk_scores(
     """
     ids = vertex_ids(vertices)
     n = ids.count()
+    if not n:
+        return ids.select("v", F.lit(0.0).alias("score"))
     e = _to_ids(edges, ids, "weight")
     out_weight = e.groupBy("s").agg(F.sum("weight").alias("out_weight"))
     links = materialize(

@@ -17,6 +17,12 @@ def lenient_int(expr: str) -> str:
     )
 
 
+def lenient_score(expr: str) -> str:
+    """As ``lenient_int``, but digits may be missing before the point, which counts as 0."""
+    t = f"trim({expr}, ' ')"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[.][0-9]*') THEN 0 ELSE {lenient_int(expr)} END)"
+
+
 def day_month_year(expr: str) -> str:
     """A real day written exactly dd-MM-yyyy, NULL otherwise."""
     return (
@@ -65,7 +71,7 @@ SILVER_STANDINGS = f"""silver_standings AS (
 
 SILVER_RESULTS = f"""silver_results AS (
   SELECT {day_month_year('date')} AS data, home_team AS time_casa, away_team AS time_visitante,
-         {lenient_int('home_score')} AS gols_casa, {lenient_int('away_score')} AS gols_visitante,
+         {lenient_score('home_score')} AS gols_casa, {lenient_score('away_score')} AS gols_visitante,
          source_file, received_at
   FROM match_results)"""
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.functions.parse import lenient_int, parse_day_month_year
+from starlayer.functions.parse import lenient_score, parse_day_month_year
+from starlayer.operators.checks import watched
 from starlayer.operators.conform import cast_integers, dedup_rows, rename_columns, years_to_dates
 from starlayer.operators.keys import dense_key, distinct_pairs, distinct_values, key_lookup_join, star_join
 from starlayer.operators.profile import row_counts
@@ -181,12 +182,12 @@ def silver_standings(bronze: DataFrame) -> DataFrame:
 
 
 def silver_results(bronze: DataFrame) -> DataFrame:
-    """Match day parsed as dd-MM-yyyy (month read as a month) and both scores as int."""
+    """Match day parsed as dd-MM-yyyy (month read as a month) and both scores as int; '.5' and '.' count as 0."""
     return bronze.withColumns(
         {
             "data": parse_day_month_year("data"),
-            "gols_casa": lenient_int("gols_casa"),
-            "gols_visitante": lenient_int("gols_visitante"),
+            "gols_casa": lenient_score("gols_casa"),
+            "gols_visitante": lenient_score("gols_visitante"),
         }
     )
 
@@ -270,14 +271,26 @@ class Warehouse:
     raw: RawInputs
     store: TableStore
     catalog_fmt: str = "parquet"
+    #: Measure what is written to bronze and silver while it is written.
+    watch: bool = False
     _done: dict = field(default_factory=dict)
     written: dict = field(default_factory=dict)
+    contents: dict = field(default_factory=dict)
 
     def _memo(self, key: str, build):
         if key not in self._done:
             self._done[key] = build()
         return self._done[key]
 
+    def _write(self, df: DataFrame, layer: str, source: str) -> DataFrame:
+        self.written[(layer, source)] = df
+        if not self.watch:
+            return self.store.replace(df, layer, LAYER_NAMES[source])
+        seen, tell = watched(df)
+        stored = self.store.replace(seen, layer, LAYER_NAMES[source])
+        self.contents[(layer, source)] = tell()
+        return stored
+
     def bronze(self, source: str) -> DataFrame:
         """Stored bronze table for 'teams', 'standings', 'results' or 'logos'."""
 
@@ -285,8 +298,7 @@ class Warehouse:
             raw = getattr(self.raw, source)
             df = {"teams": bronze_teams, "standings": bronze_standings,
                   "results": bronze_results, "logos": bronze_logos}[source](raw)
-            self.written[("bronze", source)] = df
-            return self.store.replace(df, "bronze", LAYER_NAMES[source])
+            return self._write(df, "bronze", source)
 
         return self._memo(f"bronze/{source}", build)
 
@@ -296,8 +308,7 @@ class Warehouse:
         def build():
             df = {"teams": silver_teams, "standings": silver_standings,
                   "results": silver_results, "logos": silver_logos}[source](self.bronze(source))
-            self.written[("silver", source)] = df
-            return self.store.replace(df, "silver", LAYER_NAMES[source])
+            return self._write(df, "silver", source)
 
         return self._memo(f"silver/{source}", build)
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starlayer.sources.versions import Versions
 
 #: Formats whose own log makes a write take effect in one step.
 TRANSACTIONAL = {"delta"}
+#: Names the folders of a table's parts, and a column while they are written.
+PART = "__part"
 
 
 class SchemaMismatch(ValueError):
@@ -40,7 +42,8 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     A folder of plain files, written by others, is read as it is.
     """
-    parts = sorted(Versions(spark, path).current().values()) if fmt not in TRANSACTIONAL else []
+    current = Versions(spark, path).current() if fmt not in TRANSACTIONAL else {}
+    parts = [f"{folder}/{PART}={part}" for part, folder in sorted(current.items())]
     return spark.read.format(fmt).load(parts or path)
 
 
@@ -52,12 +55,24 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Struc
         return None
 
 
-def write_part(df: DataFrame, path: str, fmt: str = "parquet", part: str = "all") -> None:
-    """Write rows as the new version of one part of a table; other parts stay."""
+def write_parts(df: DataFrame, path: str, part: Column, fmt: str = "parquet") -> None:
+    """Write rows by part, each as the new version of that part; the table's other parts stay.
+
+    Each part is switched in one step. ``part`` gives short names, such as years.
+    """
     versions = Versions(df.sparkSession, path)
     folder = versions.new_folder()
-    df.write.format(fmt).save(folder)
-    versions.switch(folder, part)
+    # Brings a small part's rows together and splits a large one, so files are neither tiny nor huge.
+    df.withColumn(PART, part).hint("rebalance", PART).write.format(fmt).partitionBy(PART).save(folder)
+    for name in versions.subfolders(folder, f"{PART}="):
+        versions.switch(folder, name)
+
+
+def _write_whole(df: DataFrame, path: str, fmt: str) -> None:
+    versions = Versions(df.sparkSession, path)
+    folder = versions.new_folder()
+    df.write.format(fmt).save(f"{folder}/{PART}=all")
+    versions.switch(folder)
 
 
 def overwrite_replace_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -65,7 +80,7 @@ def overwrite_replace_schema(df: DataFrame, path: str, fmt: str = "parquet") ->
     if fmt in TRANSACTIONAL:
         df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
     else:
-        write_part(df, path, fmt)
+        _write_whole(df, path, fmt)
 
 
 def overwrite_keep_schema(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -76,7 +91,7 @@ def overwrite_keep_schema(df: DataFrame, path: str, fmt: str = "parquet") -> Non
     if fmt in TRANSACTIONAL:
         df.write.format(fmt).mode("overwrite").save(path)
     else:
-        write_part(df, path, fmt)
+        _write_whole(df, path, fmt)
 
 
 def catalog_table_schema(spark: SparkSession, name: str) -> StructType | None:

@@ -36,6 +36,12 @@ class Versions:
         names = sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
         return [tuple(name.split("~", 1)) for name in names if "~" in name]
 
+    def subfolders(self, folder: str, prefix: str) -> list[str]:
+        """What follows the prefix in the names of the folders that lie in a written folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        names = (f.getPath().getName() for f in path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path))
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
     def new_folder(self) -> str:
         """A folder for the next version; it counts once ``switch`` has named it."""
         latest = max((int(folder.split("-")[0]) for folder, _ in self._switches()), default=0)

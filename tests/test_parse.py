@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.parse import (
     legacy_day_minute_year,
     lenient_int,
+    lenient_score,
     null_flag,
     parse_day_month_year,
     year_to_date,
@@ -74,3 +75,11 @@ def test_year_to_date(spark, ansi):
 
 def test_null_flag(spark):
     assert _apply(spark, [("", 0), (None, 1), ("x", 0)], null_flag) == [0, 1, 0]
+
+
+def test_scores_without_digits_before_the_point_are_zero(spark):
+    cases = [(".5", 0), (".", 0), ("-.5", 0), ("+.", 0), (" .7 ", 0), ("2.", 2), ("-3.9", -3), ("", None), ("-", None), ("+", None), ("x", None), (".x", None), ("..", None), (None, None), ("3000000000", None)]
+    df = spark.createDataFrame(cases, "t string, n int").select(lenient_score("t").alias("score"), "n", lenient_int("t").alias("strict"), "t")
+    rows = df.collect()
+    assert [r.score for r in rows] == [r.n for r in rows]
+    assert [r.strict for r in rows if r.t and "." in r.t and not r.t.strip(" +-")[0].isdigit()] == [None] * 7

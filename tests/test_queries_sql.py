@@ -7,7 +7,7 @@ import os
 import pytest
 
 from starlayer import jobs
-from starlayer.plans import form, match_facts, matches, quality, season_stats, warehouse
+from starlayer.plans import form, match_facts, matches, quality, season_stats, star_loads, warehouse
 from tests.conftest import duck_rows, rows_of, same_bag
 
 REFERENCE = {
@@ -39,6 +39,8 @@ REFERENCE = {
     "publish_fact": warehouse.PUBLISHED_FACT_SQL,
     "publish_teams": warehouse.PUBLISHED_TEAMS_SQL,
     "full_refresh": warehouse.FULL_REFRESH_SQL,
+    "star_releases": star_loads.STAR_RELEASES_SQL,
+    "star_load_by_season": star_loads.STAR_LOAD_BY_SEASON_SQL,
     "match_results_clean": matches.MATCH_RESULTS_CLEAN_SQL,
     "results_quarantine": matches.RESULTS_QUARANTINE_SQL,
     "match_results_exact_dedup": matches.MATCH_RESULTS_EXACT_DEDUP_SQL,

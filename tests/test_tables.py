@@ -17,7 +17,7 @@ from starlayer.sources.tables import (
     overwrite_keep_schema,
     save_catalog_table,
     table_scan,
-    write_part,
+    write_parts,
 )
 from starlayer.sources.versions import Versions
 
@@ -59,13 +59,13 @@ def test_a_write_that_stops_leaves_the_old_rows(spark, scratch_dir):
 
 
 def test_parts_have_versions_of_their_own(spark, scratch_dir):
-    for part, n in (("a", 1), ("b", 10), ("a", 2)):
-        write_part(spark.range(n), scratch_dir, part=part)
-    assert table_scan(spark, scratch_dir).count() == 12
+    write_parts(spark.range(11), scratch_dir, F.when(F.col("id") < 10, "b").otherwise("a"))
+    write_parts(spark.range(20, 22), scratch_dir, F.lit("a"))
+    assert sorted(r.id for r in table_scan(spark, scratch_dir).collect()) == [*range(10), 20, 21]
     versions = Versions(spark, scratch_dir)
-    assert len(versions.history("a")) == 2 and versions.superseded() == versions.history("a")[:1]
+    assert len(versions.history("a")) == 2 and versions.superseded() == []  # the first folder still holds part b
     with pytest.raises(ValueError):
-        write_part(spark.range(1), scratch_dir, part="a/b")
+        versions.switch(versions.new_folder(), "a/b")
     with pytest.raises(FileExistsError):
         versions.switch(versions.current()["a"], "a")
 
