@@ -18,7 +18,7 @@ from starlayer.operators.checks import watched
 from starlayer.operators.conform import cast_integers, dedup_rows, rename_columns, years_to_dates
 from starlayer.operators.keys import dense_key, distinct_pairs, distinct_values, key_lookup_join, star_join
 from starlayer.operators.profile import row_counts
-from starlayer.sources.files import csv_scan, csv_scan_tagged
+from starlayer.sources.files import csv_scan, csv_scan_by_name
 from starlayer.sources.tables import TableStore, read_catalog_table, save_catalog_table
 from starlayer.plans import sqltext
 
@@ -55,6 +55,9 @@ RESULTS_RENAMES = {
     "home_score": "gols_casa",
     "away_score": "gols_visitante",
 }
+# Other names under which result files may have these columns, and those that no file may lack.
+RESULTS_NAMES = {raw: [renamed] for raw, renamed in RESULTS_RENAMES.items()}
+RESULTS_REQUIRED = ["date", "home_team", "away_team"]
 # Standings measures typed as integers in silver.
 STANDINGS_MEASURES = [
     "pontos",
@@ -123,16 +126,16 @@ class RawInputs:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, teams: str, standings: str, results: str, logos: str) -> RawInputs:
-        """Raw delimited files; results are separated by ';', the others by ','.
+        """Raw delimited files separated by ','; results also by ';', with columns in any order.
 
         ``results`` is a file or a folder of delivered files. Each row carries the
         name of its file and, as its arrival time, when that file was stored.
         """
         return cls(
             csv_scan(spark, teams),
-            csv_scan(spark, standings),
-            csv_scan_tagged(spark, results, sep=";", arrival_column="received_at"),
-            csv_scan(spark, logos),
+            csv_scan(spark, standings, multiline=False),
+            csv_scan_by_name(spark, results, RESULTS_NAMES, required=RESULTS_REQUIRED, arrival_column="received_at"),
+            csv_scan(spark, logos, multiline=False),
         )
 
     @classmethod
@@ -168,6 +171,12 @@ def bronze_logos(raw: DataFrame) -> DataFrame:
     return raw
 
 
+def ingest_results_archive(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load a folder of result files of any layout into the bronze results table, tagged by file, and read it back."""
+    lines = csv_scan_by_name(spark, folder, RESULTS_NAMES, required=RESULTS_REQUIRED)
+    return store.replace(bronze_results(lines), "bronze", LAYER_NAMES["results"])
+
+
 # ---------------------------------------------------------------- silver
 
 

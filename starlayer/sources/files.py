@@ -1,17 +1,29 @@
-"""Raw delimited files: every field is read as text, an empty field as NULL."""
+"""Raw delimited files: every field is read as text, an empty field as NULL.
+
+Files of one folder may differ in layout. ``csv_scan_tagged`` expects one layout
+and refuses files with another header; ``csv_scan_by_name`` reads each file by
+its own header.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import re
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+class UnknownHeader(ValueError):
+    """A delimited file lacks columns that it must have."""
+
+
 def csv_scan(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     sep: str = ",",
     columns: Sequence[str] | None = None,
     multiline: bool = True,
@@ -22,7 +34,8 @@ def csv_scan(
     separator and doubled quotes. Empty fields become NULL. Give ``columns``
     (the header's names) to skip reading headers for the schema, and set
     ``multiline`` False when no quoted field holds a line break, so large
-    files can be split across tasks.
+    files can be split across tasks. A file whose header differs from the first
+    one's, or from ``columns``, fails the job.
     """
     reader = (
         spark.read.option("header", "true")
@@ -31,6 +44,7 @@ def csv_scan(
         .option("escape", '"')
         .option("multiLine", "true" if multiline else "false")
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
@@ -53,11 +67,69 @@ def csv_scan_tagged(
 
     ``arrival_column`` names a further column for the time when the file was stored, in UTC.
     """
-    df = csv_scan(spark, path, sep, columns, multiline)
+    return csv_scan(spark, path, sep, columns, multiline).select("*", *_tags(file_column, arrival_column))
+
+
+def _tags(file_column: str, arrival_column: str | None) -> list[Column]:
     # The metadata hold the name as in a URL; there a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    tags = [name.alias(file_column)]
+    tags = [F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(file_column)]
     if arrival_column:
         stored = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         tags.append(F.convert_timezone(F.current_timezone(), F.lit("UTC"), stored).alias(arrival_column))
-    return df.select("*", *tags)
+    return tags
+
+
+def headers(spark: SparkSession, path: str) -> DataFrame:
+    """(header, files): every distinct first line of a folder's files, and the files that begin with it.
+
+    Only the first block of each file is looked through, and one line of it leaves its task.
+    """
+    lines = spark.read.text(path).filter("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"), "value"
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return first.groupBy(F.ltrim("header", F.lit("\ufeff")).alias("header")).agg(F.collect_list("file").alias("files"))
+
+
+def csv_scan_by_name(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, Sequence[str]],
+    required: Sequence[str] = (),
+    seps: Sequence[str] = (";", ","),
+    file_column: str = "source_file",
+    arrival_column: str | None = None,
+) -> DataFrame:
+    """Read a folder of delimited files whose layouts differ, finding columns by the names in each file's header.
+
+    ``columns`` gives the wanted columns and under which names files may have
+    them, whatever the case. A column that a file lacks is NULL, others than the
+    wanted ones are ignored. Files whose header lacks a ``required`` column are
+    refused with an ``UnknownHeader`` before any row is read. A file's separator
+    is that of ``seps`` which cuts its header into the most wanted columns.
+    Files of one layout are read together. The driver gets the files' names, as
+    it does whenever Spark lists a folder, and the layouts.
+    """
+    wanted = {name.lower(): column for column, names in columns.items() for name in (column, *names)}
+    layouts, refused = [], []
+    for header, files in headers(spark, path).collect():
+        cuts = [(sep, next(csv.reader([header], delimiter=sep), [])) for sep in seps]
+        sep, names = max(cuts, key=lambda cut: sum(n.lower() in wanted for n in cut[1]))
+        place = {wanted[n.lower()]: i for i, n in reversed(list(enumerate(names))) if n.lower() in wanted}
+        if not place or not set(required) <= set(place):
+            refused.append(f"{unquote(min(files))} ({len(files)} files): {header[:200]!r}")
+        layouts.append((sep, names, place, files))
+    if refused:
+        raise UnknownHeader("files with unknown headers: " + "; ".join(sorted(refused)))
+    parts = []
+    for sep, names, place, files in layouts:
+        escaped = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(f)) for f in files]
+        rows = csv_scan(spark, escaped, sep, names, multiline=False)
+        found = [(F.col(f"`{names[place[c]]}`") if c in place else F.lit(None).cast("string")).alias(c) for c in columns]
+        parts.append(rows.select(*found, *_tags(file_column, arrival_column)))
+    if not parts:
+        raise UnknownHeader(f"{path} holds no file with a header")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import subprocess
 import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from starlayer.sources.files import csv_scan
+from starlayer.sources.files import UnknownHeader, csv_scan, csv_scan_by_name, csv_scan_tagged
 from starlayer.sources.tables import (
     SchemaMismatch,
     TableStore,
@@ -110,6 +111,33 @@ def test_catalog_publish_refuses_schema_change(spark, scratch_dir):
         spark.catalog.setCurrentDatabase("default")
 
 
+def test_files_are_read_by_their_own_headers(spark, scratch_dir):
+    """Clubs and scores are made up for this test."""
+    files = {
+        "a 1+%.csv": "home;away;goals\nA;B;1\nC;D;\n",
+        "b[x].csv": "\ufeffAway;home;other;goals\n" + "B;A;x;2\n" * 3,
+        "c.csv": 'goals,"home",stadium,visitor\n3,"A, B",,C\n',
+        "d.csv": "visitor;home\nB;A\n",
+        "empty.csv": "",
+    }
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    columns = {"home": [], "away": ["visitor"], "goals": []}
+    found = csv_scan_by_name(spark, folder, columns, required=["home", "away"])
+    assert found.columns == ["home", "away", "goals", "source_file"]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        [("A", "B", "1", "a 1+%.csv"), ("C", "D", None, "a 1+%.csv"), *[("A", "B", "2", "b[x].csv")] * 3, ("A, B", "C", "3", "c.csv"), ("A", "B", None, "d.csv")],
+        key=repr,
+    )
+    with pytest.raises(UnknownHeader, match="d.csv"):
+        csv_scan_by_name(spark, folder, columns, required=["goals"])
+    with pytest.raises(Exception):  # one layout is expected here
+        csv_scan_tagged(spark, folder, columns=["home", "away", "goals"]).collect()
+
+
 def test_csv_scan_keeps_text(spark, scratch_dir):
     path = f"{scratch_dir}/clubs.csv"
     # made-up clubs for the test, with a quoted comma, a quote, a line break and spaces
