@@ -12,13 +12,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starlayer.functions.parse import year_to_date
 from starlayer.operators.checks import catalog_audit as audit_catalog
 from starlayer.operators.checks import preview_rows, readback_check as compare_readback
 from starlayer.operators.checks import typing_report as type_report
 from starlayer.operators.conform import sort_rows
-from starlayer.operators.profile import null_profile, null_profile_long
 from starlayer.operators.registry import KeyRegistry
 from starlayer.plans import form as form_plan
 from starlayer.plans import graphs as graph_plan
@@ -250,14 +250,14 @@ def readback_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count of every column of the four bronze tables, one row per column."""
     build = new_warehouse(spark, source_dir)
-    return _union([
-        null_profile_long(build.bronze(s), f"bronze_{s}") for s in ("teams", "standings", "results", "logos")
-    ])
+    rows = [(f"bronze_{s}", c, n) for s in ("teams", "standings", "results", "logos") for c, n in build.bronze_nulls(s).items()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, null_count bigint")
 
 
 def results_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count per column of the bronze results, as one wide row."""
-    return null_profile(new_warehouse(spark, source_dir).bronze("results"))
+    nulls = new_warehouse(spark, source_dir).bronze_nulls("results")
+    return spark.createDataFrame([tuple(nulls.values())], StructType([StructField(c, LongType()) for c in nulls]))
 
 
 def typing_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -374,7 +374,16 @@ class Warehouse:
     def gold_row_counts(self) -> DataFrame:
         """Exact row counts of the five dimensions and the fact as built in gold."""
         names = ["dim_times", "dim_localizacao_regiao", "dim_localizacao_estado", "dim_tempo", "dim_logos", "df_fato"]
-        return row_counts({n: self.gold(n) for n in names})
+        rows = []
+        for name in names:
+            self.gold(name)
+            rows.append((name, self.store.count(self.spark, "gold", name)[0]))
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+    def bronze_nulls(self, source: str) -> dict[str, int]:
+        """NULLs by column of a stored bronze table."""
+        self.bronze(source)
+        return self.store.count(self.spark, "bronze", LAYER_NAMES[source])[1]
 
 
 def use_database(spark: SparkSession, name: str, location: str) -> None:

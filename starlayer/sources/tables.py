@@ -10,10 +10,14 @@ of their own, such as Delta, are written in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlayer.sources.versions import Versions
@@ -47,6 +51,44 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(parts or path)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def from_footers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let counts of Parquet tables opened and run in this block be answered by the files' footers alone."""
+    formats = [f for f in spark.conf.get("spark.sql.sources.useV1SourceList").split(",") if f.strip() != "parquet"]
+    return _settings(spark, {"spark.sql.sources.useV1SourceList": ",".join(formats), "spark.sql.parquet.aggregatePushdown": "true"})
+
+
+def count_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[int, dict[str, int]]:
+    """Rows of a stored table, and NULLs by column.
+
+    Parquet files tell both in their footers, so no rows are read, unless a
+    column has such long values that a file keeps no statistics of it.
+    """
+
+    def counted() -> dict[str, int]:
+        df = table_scan(spark, path, fmt)
+        return df.agg(F.count(F.lit(1)).alias("rows"), *(F.count(F.col(f"`{c}`")).alias(f"of_{c}") for c in df.columns)).first().asDict()
+
+    try:
+        with from_footers(spark):
+            found = counted()
+    except (PySparkException, Py4JJavaError):  # any other fault meets the plain count too
+        found = counted()
+    rows, *filled = (n or 0 for n in found.values())  # a table without rows has no footer to ask
+    return rows, {name.removeprefix("of_"): rows - n for name, n in zip(list(found)[1:], filled)}
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table stored at path, or None when there is none."""
     try:
@@ -169,6 +211,10 @@ class TableStore:
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         return table_scan(spark, self.path(layer, name), self.fmt)
 
+    def count(self, spark: SparkSession, layer: str, name: str) -> tuple[int, dict[str, int]]:
+        """Rows of a table, and NULLs by column."""
+        return count_stored(spark, self.path(layer, name), self.fmt)
+
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Write rows and schema, then return the table as stored."""
         overwrite_replace_schema(df, self.path(layer, name), self.fmt)

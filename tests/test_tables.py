@@ -15,6 +15,8 @@ from starlayer.sources.tables import (
     SchemaMismatch,
     TableStore,
     catalog_table_schema,
+    count_stored,
+    from_footers,
     overwrite_keep_schema,
     save_catalog_table,
     table_scan,
@@ -111,6 +113,19 @@ def test_catalog_publish_refuses_schema_change(spark, scratch_dir):
         spark.catalog.setCurrentDatabase("default")
 
 
+def test_footers_tell_rows_and_nulls(spark, scratch_dir):
+    rows = [(1, None, "a"), (None, None, None), (3, None, "x" * 10_000)]
+    for i, some in enumerate((rows, rows[:2], [])):
+        path = f"{scratch_dir}/{i}"
+        overwrite_keep_schema(spark.createDataFrame(some, "`n n` int, `rows` date, s string"), path)
+        nulls = {c: sum(r[k] is None for r in some) for k, c in enumerate(("n n", "rows", "s"))}
+        assert count_stored(spark, path) == (len(some), nulls)
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    with from_footers(spark):
+        plan = table_scan(spark, f"{scratch_dir}/1").agg(F.count("s"))._jdf.queryExecution().toString()
+    assert "PushedAggregation: [COUNT(s)]" in plan and spark.conf.get("spark.sql.sources.useV1SourceList") == before
+
+
 def test_files_are_read_by_their_own_headers(spark, scratch_dir):
     """Clubs and scores are made up for this test."""
     files = {
