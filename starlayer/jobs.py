@@ -22,7 +22,7 @@ from starlayer.operators.conform import sort_rows
 from starlayer.operators.registry import KeyRegistry
 from starlayer.plans import form as form_plan
 from starlayer.plans import graphs as graph_plan
-from starlayer.plans import match_facts
+from starlayer.plans import leaders, match_facts
 from starlayer.plans import matches as match_plan
 from starlayer.plans import quality as quality_plan
 from starlayer.plans import season_stats as stats_plan
@@ -585,6 +585,18 @@ def club_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
         _raw_results(spark, source_dir), read_source(spark, source_dir, "team_logos"))
 
 
+def club_season_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One flat row per club and season for reports, stored as gold df_relatorio."""
+    report = match_facts.club_season_report(
+        read_source(spark, source_dir, "teams"), _silver_standings(spark, source_dir), read_source(spark, source_dir, "team_logos"))
+    return TableStore(new_work_root(spark, "report")).replace_keep_schema(report, "gold", "df_relatorio")
+
+
+def league_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each season's leaders, and from when to when they led."""
+    return leaders.league_leaders(_clean(spark, source_dir))
+
+
 # ------------------------------------------------------------ models
 
 

@@ -7,13 +7,15 @@ import os
 import pytest
 
 from starlayer import jobs
-from starlayer.plans import form, match_facts, matches, quality, season_stats, star_loads, warehouse
+from starlayer.plans import form, leaders, match_facts, matches, quality, season_stats, star_loads, warehouse
 from tests.conftest import duck_rows, rows_of, same_bag
 
 REFERENCE = {
     "fact_matches": match_facts.FACT_MATCHES_SQL,
     "match_result_history": match_facts.MATCH_RESULT_HISTORY_SQL,
     "club_profiles": match_facts.CLUB_PROFILES_SQL,
+    "club_season_report": match_facts.CLUB_SEASON_REPORT_SQL,
+    "league_leaders": leaders.LEAGUE_LEADERS_SQL,
     "bronze_teams": warehouse.BRONZE_TEAMS_SQL,
     "bronze_standings": warehouse.BRONZE_STANDINGS_SQL,
     "bronze_results": warehouse.BRONZE_RESULTS_SQL,
