@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.operators.conform import dedup_rows
+from starlayer.operators.conform import dedup_rows, dedup_stored_rows
 from starlayer.operators.keys import distinct_pairs, star_join
 from starlayer.operators.profile import row_counts
 from starlayer.operators.registry import KeyRegistry
@@ -48,7 +48,7 @@ def publish_release(build: Warehouse, releases: Versions) -> str:
     """Write the seven star tables as one release and switch readers to it in one step; returns its folder."""
     folder = releases.new_folder()
     for name, gold in CATALOG_TABLES.items():
-        dedup_rows(build.gold(gold)).write.parquet(f"{folder}/{name}")
+        dedup_stored_rows(build.gold(gold)).write.parquet(f"{folder}/{name}")
     releases.switch(folder)
     return folder
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.functions.parse import lenient_score, parse_day_month_year
 from starlayer.operators.checks import watched
-from starlayer.operators.conform import cast_integers, dedup_rows, rename_columns, years_to_dates
+from starlayer.operators.conform import cast_integers, dedup_stored_rows, rename_columns, years_to_dates
 from starlayer.operators.keys import dense_key, distinct_pairs, distinct_values, key_lookup_join, star_join
 from starlayer.operators.profile import row_counts
 from starlayer.sources.files import csv_scan, csv_scan_by_name
@@ -351,7 +351,7 @@ class Warehouse:
         """Publish one gold table as a catalog table without whole-row repeats."""
 
         def build():
-            df = dedup_rows(self.gold(CATALOG_TABLES[catalog_name]))
+            df = dedup_stored_rows(self.gold(CATALOG_TABLES[catalog_name]))
             save_catalog_table(df, catalog_name, self.catalog_fmt)
             return read_catalog_table(self.spark, catalog_name)
 
