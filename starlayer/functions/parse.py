@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Text accepted as an integer after trimming spaces: optional sign, digits,
 # optional fractional part. The integer part is kept, truncated toward zero.
 LENIENT_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
-# Text accepted as a score: the same, and digits may be missing before the point, which counts as 0.
-SCORE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)\z"
+# A score without digits before the point, which counts as 0.
+BARE_POINT_PATTERN = r"^[+-]?\.[0-9]*\z"
 # A match day written as two-digit day, two-digit month, four-digit year.
 DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 # The day-minute-year reading of the original typing step: minutes 00 to 59.
@@ -38,9 +38,7 @@ def lenient_int(c: Column | str) -> Column:
 
 def lenient_score(c: Column | str) -> Column:
     """Integer part of a trimmed score text, 0 if only the point and what follows it are given; NULL for anything else."""
-    text = F.trim(_col(c))
-    integer_part = F.regexp_replace(F.regexp_replace(text, r"\.[0-9]*\z", ""), r"^([+-]?)\z", "0")
-    return F.when(text.rlike(SCORE_PATTERN), integer_part.try_cast("int")).cast("int")
+    return F.coalesce(lenient_int(c), F.when(F.trim(_col(c)).rlike(BARE_POINT_PATTERN), 0))
 
 
 def parse_day_month_year(c: Column | str) -> Column:

@@ -21,26 +21,26 @@ class Contents:
     """What a table holds, in numbers: its rows, a digest that doesn't depend on their order, and NULLs by column."""
 
     rows: int
-    digest: tuple[int, int]
+    digest: int
     types: dict[str, str]
     nulls: dict[str, int]
 
 
 def _measures(df: DataFrame) -> list[Column]:
-    """Aggregates for ``Contents``; row hashes also cover which values are NULL, as the hash itself skips them."""
+    """Aggregates for ``Contents``.
+
+    Row hashes also cover which values are NULL, as the hash itself skips them.
+    They are summed in three parts, so that no sum overflows below 2**41 rows.
+    """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    hashed = [*cols, *(c.isNull() for c in cols)]
-    digests = [F.sum(F.xxhash64(F.lit(seed), *hashed).cast("decimal(20,0)")).alias(f"digest_{seed}") for seed in (1, 2)]
-    return [F.count(F.lit(1)).alias("rows"), *digests, *(F.count_if(c.isNull()).alias(f"nulls_{i}") for i, c in enumerate(cols))]
+    row = F.xxhash64(*cols, *(c.isNull() for c in cols))
+    digits = [F.sum(F.shiftright(row, shift).bitwiseAND(F.lit((1 << 22) - 1))).alias(f"digest_{shift}") for shift in (0, 22, 44)]
+    return [F.count(F.lit(1)).alias("rows"), *digits, *(F.count_if(c.isNull()).alias(f"nulls_{i}") for i, c in enumerate(cols))]
 
 
 def _contents(df: DataFrame, found: Mapping[str, Any]) -> Contents:
-    return Contents(
-        found["rows"],
-        (int(found["digest_1"] or 0), int(found["digest_2"] or 0)),
-        dict(df.dtypes),
-        {c: found[f"nulls_{i}"] for i, c in enumerate(df.columns)},
-    )
+    digest = sum((found[f"digest_{shift}"] or 0) << shift for shift in (0, 22, 44))
+    return Contents(found["rows"], digest, dict(df.dtypes), {c: found[f"nulls_{i}"] for i, c in enumerate(df.columns)})
 
 
 def contents(df: DataFrame) -> Contents:

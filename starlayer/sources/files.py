@@ -124,7 +124,7 @@ def csv_scan_by_name(
     parts = []
     for sep, names, place, files in layouts:
         escaped = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(f)) for f in files]
-        rows = csv_scan(spark, escaped, sep, names, multiline=False)
+        rows = csv_scan(spark, escaped if len(layouts) > 1 else path, sep, names, multiline=False)
         found = [(F.col(f"`{names[place[c]]}`") if c in place else F.lit(None).cast("string")).alias(c) for c in columns]
         parts.append(rows.select(*found, *_tags(file_column, arrival_column)))
     if not parts:
