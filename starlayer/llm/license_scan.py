@@ -7,13 +7,14 @@ A template is the licence's wording with markup for what may vary::
 
 All words outside the markup must stand in the text exactly, in order and
 without gaps; optional regions may be absent and a ``var`` region takes any
-words in the given number.
+words in the given number. Typographic quotes and dashes part words as their
+plain forms do.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from importlib.resources import files
 
@@ -74,6 +75,8 @@ TEMPLATES = _together(NOTICES, _creative_commons(), _whole_texts())
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;words=(\d+)-(\d+))>>")
 #: ASCII characters that aren't letters or digits part words; capital letters become small.
 _BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: UTF-8 of typographic dashes, quotes and ellipses, no-break spaces and angle quotes.
+_TYPOGRAPHIC = re.compile(rb"(?:\xe2\x80[\x90-\x9f\xa6]|\xc2[\xa0\xab\xbb])+")
 
 SCAN_SCHEMA = "doc_id long, n_words long, matches array<struct<label:string,phrase:boolean,start:long,words:long>>"
 
@@ -83,6 +86,14 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_BYTES).split()
 
 
+def _plain(words: list[bytes]) -> tuple[list[bytes], Sequence[int]]:
+    """Words parted at typographic marks too, and for each the number of the word that it stands in."""
+    if not _TYPOGRAPHIC.search(b" ".join(words)):
+        return words, range(len(words))
+    parts = [(part, at) for at, word in enumerate(words) for part in _TYPOGRAPHIC.split(word) if part]
+    return [part for part, _ in parts], [at for _, at in parts]
+
+
 class Automaton:
     """States that a run of words can reach in one template; None stands for any word."""
 
@@ -147,30 +158,40 @@ class Automaton:
         return accepted
 
 
+def _by_first_word(wordings: dict[str, tuple[str, ...]]) -> dict[bytes, list[tuple[str, Automaton]]]:
+    starts: dict[bytes, list[tuple[str, Automaton]]] = {}
+    for label, every in wordings.items():
+        for automaton in map(Automaton, every):
+            for word in automaton.first_words:
+                starts.setdefault(word, []).append((label, automaton))
+    return starts
+
+
+def _places(words: list[bytes], starts: dict[bytes, list[tuple[str, Automaton]]]) -> Iterator[tuple[str, int, int]]:
+    """Label, start and number of words of each match."""
+    for at, word in enumerate(words):
+        if word in starts:
+            for label, automaton in starts[word]:
+                if n := automaton.match(words, at):
+                    yield label, at, n
+
+
 def _scan(phrases: dict[str, str], templates: dict[str, str | tuple[str, ...]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    starts: dict[bytes, list[tuple[str, bool, Automaton]]] = {}
-    wordings = [(label, True, phrase) for phrase, label in phrases.items()]
-    wordings += [(label, False, t) for label, every in _together(templates).items() for t in every]
-    for label, phrase, wording in wordings:
-        automaton = Automaton(wording)
-        for word in automaton.first_words:
-            starts.setdefault(word, []).append((label, phrase, automaton))
+    in_phrases = _by_first_word(_together(*({label: phrase} for phrase, label in phrases.items())))
+    in_templates = _by_first_word(_together(templates))
     for batch in batches:
         counts, found = [], []
         for text in batch.column(1):
             words = words_of(text.as_py())
             counts.append(len(words))
-            found.append(
-                [
-                    {"label": label, "phrase": phrase, "start": at, "words": n}
-                    for at, word in enumerate(words)
-                    if word in starts
-                    for label, phrase, automaton in starts[word]
-                    if (n := automaton.match(words, at))
-                ]
-            )
-        matches = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int64()), ("words", pa.int64())]))
-        yield pa.record_batch({"doc_id": batch.column(0), "n_words": pa.array(counts, pa.int64()), "matches": pa.array(found, matches)})
+            matches = [{"label": label, "phrase": True, "start": at, "words": n} for label, at, n in _places(words, in_phrases)]
+            plain, place = _plain(words)
+            for label, at, n in _places(plain, in_templates):
+                start = place[at]
+                matches.append({"label": label, "phrase": False, "start": start, "words": place[at + n - 1] - start + 1})
+            found.append(matches)
+        kind = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int64()), ("words", pa.int64())]))
+        yield pa.record_batch({"doc_id": batch.column(0), "n_words": pa.array(counts, pa.int64()), "matches": pa.array(found, kind)})
 
 
 def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:

@@ -78,9 +78,18 @@ def test_licence_names_and_texts_in_prose(make_docs):
         " ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE"
         " SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
     )
-    texts = [mit, mit.replace("merge, ", ""), "Under Creative Commons Attribution 4.0.", "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License"]
+    curly = mit.replace('"AS IS"', "“AS IS”").replace('"Software"', "“Software”").replace("and/or", "and –\u00a0or")
+    texts = [mit, mit.replace("merge, ", ""), curly, curly.replace("merge, ", ""), "Under Creative Commons Attribution 4.0.", "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License"]
     rows = license_scan.license_matches(make_docs(texts), phrases={}).orderBy("doc_id").collect()
-    assert [{m.label for m in r.matches} for r in rows] == [{"mit"}, set(), {"cc-by"}, {"cc-by-nc-sa"}]
+    assert [{m.label for m in r.matches} for r in rows] == [{"mit"}, set(), {"mit"}, set(), {"cc-by"}, {"cc-by-nc-sa"}]
+
+
+def test_typographic_marks_part_words_of_templates_only(make_docs):
+    texts = ["see “cc by” and cc by", "x — licensed under the “MIT” license …"]
+    rows = license_scan.license_matches(make_docs(texts)).orderBy("doc_id").collect()
+    assert [(r.n_words, [(m.label, m.start, m.words) for m in r.matches]) for r in rows] == [
+        (6, [("cc-by", 4, 2)]), (8, [("mit", 2, 5), ("mit", 3, 4)]),
+    ]
 
 
 def test_held_out_toxic_texts_are_told_apart(make_docs, spark, odd_texts):
