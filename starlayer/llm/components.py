@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.llm.frequent_keys import frequent_keys, look_up
 from starlayer.session import Rounds
 
 LINK_SCHEMA = "node long, parent long"
@@ -83,10 +84,10 @@ def components(links: DataFrame) -> DataFrame:
             ).alias("e")
         ).select("e.*").filter("node <> parent")
         above = lowest.select(F.col("node").alias("parent"), F.col("low").alias("higher"))
-        jumped = (
-            hooked.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-            .join(above, "parent", "left")
-            .select("node", F.coalesce("higher", "parent").alias("parent"), (F.col("moved") | F.col("higher").isNotNull()).alias("moved"))
+        # Most nodes of a large component soon share one parent.
+        shared = frequent_keys(lowest.select(F.col("low").alias("parent")), "parent")
+        jumped = look_up(hooked.groupBy("node", "parent").agg(F.max("moved").alias("moved")), above, "parent", shared).select(
+            "node", F.coalesce("higher", "parent").alias("parent"), (F.col("moved") | F.col("higher").isNotNull()).alias("moved")
         )
         edges = rounds.write(jumped)
         if edges.filter("moved").isEmpty():

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starlayer.llm.buckets import compare_in_buckets
 from starlayer.llm.components import LINK_SCHEMA, components, tree_links
+from starlayer.llm.frequent_keys import frequent_keys, look_up
 from starlayer.session import materialize
 
 HASH_SEED = 42
@@ -111,12 +112,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     lookups = _lookups(F.col("print"), max_distance, segments_for(distinct.count(), max_distance))
     entries = distinct.select("print", F.explode(lookups).alias("e")).select("e.*", "print")
     linked = components(compare_in_buckets(entries, _close(max_distance), LINK_SCHEMA))
-    rooted = distinct.join(linked, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("component", "print").alias("root")
+    rooted = materialize(
+        distinct.join(linked, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("component", "print").alias("root")),
+        "rooted_fingerprints",
     )
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = materialize(rooted.join(lowest, "root").select("print", "component_id"), "fingerprint_groups")
-    return prints.join(named, "print").select(
+    lowest = materialize(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "fingerprint_groups")
+    named = materialize(
+        look_up(rooted, lowest, "root", frequent_keys(rooted, "root")).select("print", "component_id"), "named_fingerprints"
+    )
+    return look_up(prints, named, "print", frequent_keys(prints, "print")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
