@@ -88,7 +88,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 def _plain(words: list[bytes]) -> tuple[list[bytes], Sequence[int]]:
     """Words parted at typographic marks too, and for each the number of the word that it stands in."""
-    if not _TYPOGRAPHIC.search(b" ".join(words)):
+    joined = b" ".join(words)
+    if b"\xe2\x80" not in joined and b"\xc2" not in joined:  # how the marks begin; far faster than the pattern
         return words, range(len(words))
     parts = [(part, at) for at, word in enumerate(words) for part in _TYPOGRAPHIC.split(word) if part]
     return [part for part, _ in parts], [at for _, at in parts]
