@@ -11,6 +11,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: How Parquet tables are written. Names repeat in most columns, but a large table has more of them than the
+#: 1 MB dictionary that files have by default, and would then store each in full.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(16 << 20)}
 #: Folders written inside the innermost open ``temporary_tables`` block.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
@@ -98,7 +101,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
     _note(path)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -118,7 +121,7 @@ class Rounds:
     def write(self, df: DataFrame) -> DataFrame:
         """Write one round and return it as read back."""
         self.count += 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/{self.count}")
+        df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(f"{self.root}/{self.count}")
         if self.count > 2:
             _delete(self.spark, f"{self.root}/{self.count - 2}")
         return self.spark.read.parquet(f"{self.root}/{self.count}")

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starlayer.session import PARQUET_OPTIONS
 from starlayer.sources.versions import Versions
 
 #: Formats whose own log makes a write take effect in one step.
@@ -97,6 +98,10 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Struc
         return None
 
 
+def _writer(df: DataFrame, fmt: str) -> DataFrameWriter:
+    return df.write.format(fmt).options(**(PARQUET_OPTIONS if fmt == "parquet" else {}))
+
+
 def write_parts(df: DataFrame, path: str, part: Column, fmt: str = "parquet") -> None:
     """Write rows by part, each as the new version of that part; the table's other parts stay.
 
@@ -105,7 +110,7 @@ def write_parts(df: DataFrame, path: str, part: Column, fmt: str = "parquet") ->
     versions = Versions(df.sparkSession, path)
     folder = versions.new_folder()
     # Brings a small part's rows together and splits a large one, so files are neither tiny nor huge.
-    df.withColumn(PART, part).hint("rebalance", PART).write.format(fmt).partitionBy(PART).save(folder)
+    _writer(df.withColumn(PART, part).hint("rebalance", PART), fmt).partitionBy(PART).save(folder)
     for name in versions.subfolders(folder, f"{PART}="):
         versions.switch(folder, name)
 
@@ -113,7 +118,7 @@ def write_parts(df: DataFrame, path: str, part: Column, fmt: str = "parquet") ->
 def _write_whole(df: DataFrame, path: str, fmt: str) -> None:
     versions = Versions(df.sparkSession, path)
     folder = versions.new_folder()
-    df.write.format(fmt).save(f"{folder}/{PART}=all")
+    _writer(df, fmt).save(f"{folder}/{PART}=all")
     versions.switch(folder)
 
 
@@ -171,7 +176,7 @@ def save_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
         _check_same_shape(stored, df.schema, name)
     versions = Versions(spark, _snapshots(spark, name))
     folder = versions.new_folder()
-    df.write.format(fmt).save(folder)
+    _writer(df, fmt).save(folder)
     if stored is None:
         try:
             spark.catalog.createTable(_qualified(spark, name), source=fmt, schema=df.schema)
