@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.parse import lenient_int, legacy_day_minute_year, parse_day_month_year
 from starlayer.operators.keys import dense_key
+from starlayer.operators.repeats import split_repeated
 from starlayer.plans import sqltext
-from starlayer.session import materialize
+from starlayer.session import PARQUET_OPTIONS, materialize
 from starlayer.sources.tables import stored_schema
 
 RAW_COLUMNS = ["date", "home_team", "away_team", "home_score", "away_score", "source_file", "received_at"]
@@ -81,15 +82,22 @@ def latest_per_match(valid: DataFrame) -> DataFrame:
 def clean_matches(raw: DataFrame) -> DataFrame:
     """The valid current match results: one latest valid delivery per match.
 
-    Invalid rows are ranked after every valid delivery of their match instead
-    of being filtered first, so the text is typed once (a filter below the
-    window would re-evaluate the typing), and a match with only invalid rows
-    drops out with them. Only the best row per match and task is shuffled.
+    Most matches are delivered once, so only rows that may share their match
+    with others are shuffled and ranked. A valid day is written in one way
+    only, so deliveries of a match have the same raw text in all three keys.
     """
-    checked = with_reason(raw)
-    w = Window.partitionBy(*MATCH_KEY).orderBy(F.col("reason").isNotNull().asc(), *delivery_order())
-    ranked = checked.withColumn("__rank", F.row_number().over(w))
-    return ranked.filter((F.col("__rank") == 1) & F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    once, others = split_repeated(raw, ["date", "home_team", "away_team"])
+    return _valid(once).unionAll(latest_per_match(_valid(others)))
+
+
+def _valid(raw: DataFrame) -> DataFrame:
+    """The typed columns of valid rows.
+
+    The typed columns pass through a generator, as a plain filter on them would
+    be moved below the typing and evaluate it a second time.
+    """
+    rows = typed(raw).select(F.inline(F.array(F.struct(*CLEAN_COLUMNS))))
+    return rows.filter(failed_check(*(F.col(c) for c in ("match_date", "home_goals", "away_goals", "home_team", "away_team"))).isNull())
 
 
 def merge_matches(current: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -120,7 +128,7 @@ def merge_into_table(path: str, arrivals: DataFrame) -> None:
         old = spark.read.parquet(path).filter(F.col("season").isin(touched)).select(*CLEAN_COLUMNS)
         merged = latest_per_match(old.unionByName(new.select(*CLEAN_COLUMNS)))
         new = materialize(merged.select("*", season), "merged")  # read in full before its seasons are replaced
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    new.write.mode("overwrite").options(**PARQUET_OPTIONS).option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
 
 
 def exact_dedup(raw: DataFrame) -> DataFrame:
