@@ -132,8 +132,9 @@ def merge_into_table(path: str, arrivals: DataFrame) -> None:
 
 
 def exact_dedup(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows, all columns compared, NULL equal to NULL."""
-    return raw.distinct()
+    """Distinct raw rows, all columns compared, NULL equal to NULL; only rows that may repeat are shuffled."""
+    once, others = split_repeated(raw, raw.columns)
+    return once.unionAll(others.distinct())
 
 
 def fixture_pairs(raw: DataFrame) -> DataFrame:
