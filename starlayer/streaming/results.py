@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from starlayer.operators.repeats import split_repeated
 from starlayer.plans import matches as match_plan
 from starlayer.plans.season_stats import standings_from_results
 from starlayer.plans.warehouse import bronze_results
+from starlayer.session import PARQUET_OPTIONS
 
 # Columns of one arriving results file.
 RESULT_FILE_SCHEMA = StructType(
@@ -58,7 +60,7 @@ def ingest_results(spark: SparkSession, landing: str, table: str, checkpoint: st
     lose nor repeat rows.
     """
     rows = bronze_results(arriving_results(spark, landing, files_per_batch))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    writer = (rows.writeStream.format("parquet").options(**PARQUET_OPTIONS).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _start(writer, available_now)
 
@@ -89,7 +91,7 @@ def stream_daily_goals(spark: SparkSession, landing: str, table: str, checkpoint
                        files_per_batch: int = 1000) -> StreamingQuery:
     """Write closed match days to a Parquet table as the watermark passes them."""
     out = daily_goals(arriving_results(spark, landing, files_per_batch), lateness)
-    writer = (out.writeStream.format("parquet").outputMode("append")
+    writer = (out.writeStream.format("parquet").options(**PARQUET_OPTIONS).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _start(writer, available_now)
 
@@ -97,7 +99,7 @@ def stream_daily_goals(spark: SparkSession, landing: str, table: str, checkpoint
 class LeagueTableSink:
     """foreachBatch target that keeps the league table per season and club.
 
-    Batch n stores the best delivery that it brings for each match, recomputes
+    Batch n stores the valid deliveries that it brings, recomputes
     the seasons it touches from all deliveries stored up to n, and then commits
     itself. Every batch writes to folders of its own, so a replayed batch
     rewrites the same rows, and readers see committed batches only.
@@ -127,14 +129,13 @@ class LeagueTableSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         season = F.year("match_date").alias("season")
-        best = _best_deliveries(batch).select("*", season)
-        best.write.mode("overwrite").partitionBy("season").parquet(f"{self.root}/matches/batch={batch_id}")
+        batch.select(*match_plan.MATCH_KEY, "received_at", "home_goals", "away_goals", season).write.mode("overwrite").options(**PARQUET_OPTIONS).partitionBy("season").parquet(f"{self.root}/matches/batch={batch_id}")
         stored = spark.read.schema(MATCH_LOG_SCHEMA).parquet(f"{self.root}/matches")
         touched = [r["season"] for r in stored.filter(F.col("batch") == batch_id).select("season").distinct().collect()]
         if touched:
             matches = _best_deliveries(stored.filter(F.col("season").isin(touched) & (F.col("batch") <= batch_id)))
             table = standings_from_results(matches)
-            table.write.mode("overwrite").partitionBy("season").parquet(f"{self.root}/league/batch={batch_id}")
+            table.write.mode("overwrite").options(**PARQUET_OPTIONS).partitionBy("season").parquet(f"{self.root}/league/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "version long").write.mode("append").json(f"{self.root}/commits")
 
 
@@ -145,8 +146,10 @@ MATCH_LOG_SCHEMA = ("match_date date, home_team string, away_team string, receiv
 
 def _best_deliveries(valid: DataFrame) -> DataFrame:
     """The score of each match's latest delivery, ties going to more home, then more away goals."""
+    once, others = split_repeated(valid, match_plan.MATCH_KEY)
     best = F.max(F.struct("received_at", "home_goals", "away_goals")).alias("best")
-    return valid.groupBy(*match_plan.MATCH_KEY).agg(best).select(*match_plan.MATCH_KEY, "best.*")
+    columns = [*match_plan.MATCH_KEY, "received_at", "home_goals", "away_goals"]
+    return once.select(*columns).unionAll(others.groupBy(*match_plan.MATCH_KEY).agg(best).select(*match_plan.MATCH_KEY, "best.*"))
 
 
 def stream_league_table(spark: SparkSession, landing: str, root: str, checkpoint: str,
