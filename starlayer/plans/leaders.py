@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlayer.operators.sequence import split_by_size
 from starlayer.plans import sqltext
+from starlayer.plans.form import sequence_matches
 from starlayer.plans.season_stats import team_rows
 from starlayer.session import materialize
 
@@ -18,15 +20,17 @@ def league_leaders(clean: DataFrame) -> DataFrame:
     more points, which few standings ever do; only these are spread over the
     days that they last. Windows hold one club's or one season's days.
     """
-    rows = team_rows(clean)
-    own_days = rows.groupBy("season", "team", "match_date").agg(
-        F.sum("points").alias("points"), F.sum("goals").alias("goals"), F.sum(F.col("goals") - F.col("goals_taken")).alias("diff")
-    )
+    rows = team_rows(sequence_matches(clean)).select("season", "team", "match_date", "points", "goals", (F.col("goals") - F.col("goals_taken")).alias("diff"))
+    small, large = split_by_size(rows, "team")
     so_far = Window.partitionBy("season", "team").orderBy("match_date")
-    standings = own_days.select(
-        "season", "team", "match_date", *(F.sum(c).over(so_far).alias(c) for c in ("points", "diff", "goals")), F.lead("match_date").over(so_far).alias("next")
-    )
-    standings = materialize(standings, "daily_standings")
+
+    def daily(rows: DataFrame) -> DataFrame:
+        own_days = rows.groupBy("season", "team", "match_date").agg(*(F.sum(c).alias(c) for c in ("points", "diff", "goals")))
+        return own_days.select(
+            "season", "team", "match_date", *(F.sum(c).over(so_far).alias(c) for c in ("points", "diff", "goals")), F.lead("match_date").over(so_far).alias("next")
+        )
+
+    standings = materialize(daily(small.repartition("season", "team")).unionAll(daily(large)), "daily_standings")
     in_season = Window.partitionBy("season").orderBy("match_date")
     days = materialize(
         standings.groupBy("season", "match_date").agg(F.max("points").alias("most")).select(
