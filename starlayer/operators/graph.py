@@ -1,20 +1,20 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each round is a join of edges with the current vertex values and a grouped
-aggregate, so a vertex with many edges is split by the adaptive skew join and
-combined map-side. A round is cached and measured by one small aggregate (its
-only action); every few rounds the vertex values are written to the
-shared folder, which cuts the lineage and bounds what a lost executor costs.
+Edges are written once and stay where they are (``operators/links.py``). Each
+round moves only one value per vertex to the parts that need it, and writes
+the new values to the shared folder, so a lost executor costs at most a round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starlayer.operators.keys import dense_key
+from starlayer.operators.links import Links, beside
 from starlayer.session import materialize
 
+
 CHECKPOINT_EVERY = 5
 
 
@@ -102,48 +102,27 @@ def random_walk_scores(
     n = ids.count()
     if not n:
         return ids.select("v", F.lit(0.0).alias("score"))
-    e = _to_ids(edges, ids, "weight")
-    out_weight = e.groupBy("s").agg(F.sum("weight").alias("out_weight"))
-    links = materialize(
-        e.groupBy("s", "d").agg(F.sum("weight").alias("pair_weight"))
-        .join(out_weight, "s")
-        .select(F.col("s").alias("src"), F.col("d").alias("dst"),
-                (F.col("pair_weight") / F.col("out_weight")).alias("p")),
-        "links",
-    )
-    senders = links.select(F.col("src").alias("v")).distinct().withColumn("has_out", F.lit(True))
-    scores = materialize(
-        ids.select(F.col("id").alias("v")).join(senders, "v", "left").select(
-            "v", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out")
-        ),
-        "scores",
-    )
-    dangling = scores.filter(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    held = None
-    for round_no in range(1, max_rounds + 1):
-        flow = links.join(scores.select(F.col("v").alias("src"), "r"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("inflow")
-        )
+    pairs = _to_ids(edges, ids, "weight").groupBy("s", "d").agg(F.sum("weight").alias("weight"))
+    links = Links(pairs, n)
+    out = links.links.groupBy(links.source().alias("v")).agg(F.sum("weight").alias("out_weight"))
+    scores = links.store(ids.select(F.col("id").alias("v")).join(out, "v", "left").select(
+        "v", F.lit(1.0 / n).alias("r"), F.coalesce("out_weight", F.lit(0.0)).alias("out_weight")))
+    kept = F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("r"))), F.lit(0.0)).alias("dangling")
+    dangling = scores.select(kept).first()[0]
+    for _ in range(max_rounds):
+        flow = links.gather(scores, F.when(F.col("out_weight") > 0, F.col("r") / F.col("out_weight")),
+                            inflow=F.sum(F.col("value") * F.col("weight")))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = scores.join(flow, "v", "left").select(
-            "v", "has_out", F.col("r").alias("old"),
-            (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"),
-        )
-        updated = _keep(updated, round_no)
-        stats = updated.agg(
-            F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        scores = updated.select("v", "r", "has_out")
-        if held is not None:
-            held.unpersist()
-        held = updated
-        dangling = stats["dangling"]
-        if stats["change"] is None or stats["change"] < tolerance:
+        stats = Observation()
+        scores = links.write_round(beside(scores, flow, "left").select(
+            "part", "v", "out_weight", F.col("r").alias("old"),
+            (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("r"),
+        ).observe(stats, F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("change"), kept).drop("old"))
+        dangling = stats.get["dangling"]
+        if stats.get["change"] < tolerance:
             break
     else:
         raise RuntimeError(f"scores still change after {max_rounds} rounds")
     names = ids.select(F.col("id").alias("v"), F.col("v").alias("name"))
     named = materialize(scores.join(names, "v").select(F.col("name").alias("v"), F.col("r").alias("score")), "scores")
-    held.unpersist()
     return named
