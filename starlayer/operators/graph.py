@@ -15,15 +15,6 @@ from starlayer.operators.links import Links, beside
 from starlayer.session import materialize
 
 
-CHECKPOINT_EVERY = 5
-
-
-def _keep(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return materialize(df, "round")
-    return df.cache()
-
-
 def vertex_ids(vertices: DataFrame) -> DataFrame:
     """(v, id): dense bigint ids in vertex order, so the smallest id is the smallest vertex."""
     return dense_key(vertices.select("v").distinct(), ["v"], "id", key_type="bigint")
@@ -40,36 +31,28 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` and is
     treated as undirected. Returns (v, component). Vertices get dense ids in
-    their own order, so rounds aggregate and join longs. Each round, vertices
-    whose label changed in the previous round offer it to their neighbours
-    (the others have nothing new to say), every vertex keeps the smallest
-    label offered, then jumps to the label of its label, so labels travel
-    ever longer paths per round.
+    their own order, so rounds compare longs. Each round, every vertex keeps
+    the smallest label among its neighbours' and its own, then jumps to the
+    label of its label, so labels travel ever longer paths per round.
     """
     ids = vertex_ids(vertices)
-    e = _to_ids(edges, ids)
-    both = materialize(e.unionByName(e.select(F.col("d").alias("s"), F.col("s").alias("d"))).distinct(), "edges")
-    labels = ids.select(F.col("id").alias("v"), F.col("id").alias("label"))
-    frontier, held = labels, None
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(frontier.withColumnRenamed("v", "s"), "s").groupBy(F.col("d").alias("v")).agg(
-            F.min("label").alias("offer")
-        )
-        hop = labels.join(offered, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jump = hop.select(F.col("v").alias("l"), F.col("label").alias("jumped"))
-        updated = hop.join(jump, hop["label"] == jump["l"], "left").select(
-            "v", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old"
-        )
-        updated = _keep(updated, round_no)
-        labels = updated.select("v", "label")
-        frontier = updated.filter(F.col("label") != F.col("old")).select("v", "label")
-        done = frontier.isEmpty()
-        if held is not None:
-            held.unpersist()
-        held = updated
-        if done:
+    n = ids.count()
+    if not n:
+        return ids.select("v", F.col("v").alias("component"))
+    ends = F.array(F.struct("s", "d"), F.struct(F.col("d").alias("s"), F.col("s").alias("d")))
+    links = Links(_to_ids(edges, ids).select(F.inline(ends)), n)
+    labels = links.store(ids.select(F.col("id").alias("v"), F.col("id").alias("label")))
+    for _ in range(max_rounds):
+        offered = links.gather(labels, F.col("label"), offer=F.min("value"))
+        hop = links.write_round(beside(labels, offered, "left").select(
+            "part", "v", F.least("label", "offer").alias("label"), F.col("label").alias("old")))
+        # Labels that moved on are few, and only vertices with such a label have anywhere to jump.
+        jump = hop.filter("label < v").select(F.col("v").alias("label"), F.col("label").alias("jumped"))
+        changed = Observation()
+        labels = links.write_round(hop.join(jump, "label", "left").select(
+            "part", "v", F.coalesce("jumped", "label").alias("label"), "old",
+        ).observe(changed, F.count_if(F.col("label") != F.col("old")).alias("n")).drop("old"))
+        if not changed.get["n"]:
             break
     else:
         raise RuntimeError(f"labels still change after {max_rounds} rounds")
@@ -78,7 +61,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     roots = materialize(labels.select("label").distinct().join(
         names.select(F.col("v").alias("label"), F.col("name").alias("component")), "label"), "roots")
     named = materialize(labels.join(names, "v").join(roots, "label").select(F.col("name").alias("v"), "component"), "components")
-    held.unpersist()
     return named
 
 
