@@ -118,15 +118,18 @@ def merge_into_table(path: str, arrivals: DataFrame) -> None:
     """Upsert newly received raw rows into the matches stored at ``path`` by season.
 
     Only the seasons that the rows belong to are read and replaced; the first
-    call creates the table. The arrivals are typed and ranked once.
+    call creates the table. The arrivals are typed and ranked once, and only
+    matches that may be both stored and new are shuffled and ranked again.
     """
     spark = arrivals.sparkSession
     season = F.year("match_date").alias("season")
-    new = materialize(clean_matches(arrivals).select("*", season), "arrivals")
-    touched = [r["season"] for r in new.select("season").distinct().collect()]
+    new = clean_matches(arrivals).select("*", season)
     if stored_schema(spark, path) is not None:
+        new = materialize(new, "arrivals")
+        touched = [r["season"] for r in new.select("season").distinct().collect()]
         old = spark.read.parquet(path).filter(F.col("season").isin(touched)).select(*CLEAN_COLUMNS)
-        merged = latest_per_match(old.unionByName(new.select(*CLEAN_COLUMNS)))
+        once, others = split_repeated(old.unionByName(new.select(*CLEAN_COLUMNS)), MATCH_KEY)
+        merged = once.unionAll(latest_per_match(others))
         new = materialize(merged.select("*", season), "merged")  # read in full before its seasons are replaced
     new.write.mode("overwrite").options(**PARQUET_OPTIONS).option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
 
