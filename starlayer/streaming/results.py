@@ -136,7 +136,7 @@ class LeagueTableSink:
             matches = _best_deliveries(stored.filter(F.col("season").isin(touched) & (F.col("batch") <= batch_id)))
             table = standings_from_results(matches)
             table.write.mode("overwrite").options(**PARQUET_OPTIONS).partitionBy("season").parquet(f"{self.root}/league/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append").json(f"{self.root}/commits")
+        spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("append").json(f"{self.root}/commits")
 
 
 LEAGUE_COLUMNS = ["season", "team", "played", "won", "draw", "loss", "goals", "goals_taken", "goals_diff", "points"]
