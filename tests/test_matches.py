@@ -69,3 +69,13 @@ def test_approx_estimates_within_bounds(spark, data_root):
             lo = sum(1 for x in g if x < value)
             hi = sum(1 for x in g if x <= value)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_latest_of_a_stored_table_is_that_of_ranking_all_rows(spark, scratch_dir):
+    # Made-up matches: one delivered once, one corrected, one delivered twice in the same file.
+    rows = [("2020-01-01", "A", "B", 1, 0, "f1", 1), ("2020-01-02", "A", "B", 1, 0, "f1", 1), ("2020-01-02", "A", "B", 2, 2, "f2", 2),
+            ("2020-01-03", "C", "D", 0, 0, "f1", 1), ("2020-01-03", "C", "D", 0, 0, "f1", 1)]
+    typed = spark.createDataFrame(rows, "d string, home_team string, away_team string, home_goals int, away_goals int, source_file string, n int")
+    valid = typed.selectExpr("CAST(d AS DATE) AS match_date", "* EXCEPT (d, n)", "make_timestamp_ntz(2020, 2, n, 0, 0, 0) AS received_at")
+    found = matches.latest_of_stored(valid).collect()
+    assert sorted(found) == sorted(matches.latest_per_match(valid).collect()) and len(found) == 3
