@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from starlayer import jobs
-from starlayer.plans import matches, season_stats
+from starlayer.plans import match_facts, matches, season_stats
 from tests.conftest import rows_of, same_bag
 
 
@@ -79,3 +80,27 @@ def test_latest_of_a_stored_table_is_that_of_ranking_all_rows(spark, scratch_dir
     valid = typed.selectExpr("CAST(d AS DATE) AS match_date", "* EXCEPT (d, n)", "make_timestamp_ntz(2020, 2, n, 0, 0, 0) AS received_at")
     found = matches.latest_of_stored(valid).collect()
     assert sorted(found) == sorted(matches.latest_per_match(valid).collect()) and len(found) == 3
+
+
+def test_matches_are_keyed_without_being_shuffled(spark, monkeypatch):
+    """Clubs and scores are made up for this test."""
+    day = dt.date(2020, 6, 1)
+    clean = spark.createDataFrame([(day, "A", "B", 1, 0), (day, "B", "C", 2, 2), (day, "A", "unknown", 0, 0)],
+                                  "match_date date, home_team string, away_team string, home_goals int, away_goals int")
+    team = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "time string, sk_times int")
+    season = spark.createDataFrame([(dt.date(2020, 1, 1), 1)], "ano date, sk_ano int")
+    days = spark.createDataFrame([(day, 1)], "data date, sk_data int")
+
+    def keyed():
+        facts = match_facts.fact_matches(clean, team, season, days)
+        shuffled = [c for c in ("time_casa", "time_visitante") if f"Exchange hashpartitioning({c}#" in facts._jdf.queryExecution().toString()]
+        return shuffled, sorted((r.sk_time_casa, r.sk_time_visitante, r.gols_casa) for r in facts.collect())
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the clubs were too many for it
+    try:
+        assert keyed() == ([], [(1, 2, 1), (2, 3, 2)])
+        monkeypatch.setattr(match_facts, "BROADCAST_CLUBS", 2)
+        assert keyed() == (["time_casa", "time_visitante"], [(1, 2, 1), (2, 3, 2)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
