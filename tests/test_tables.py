@@ -153,6 +153,17 @@ def test_files_are_read_by_their_own_headers(spark, scratch_dir):
         csv_scan_tagged(spark, folder, columns=["home", "away", "goals"]).collect()
 
 
+def test_a_folder_of_some_layouts_is_listed_and_not_each_file(spark, scratch_dir):
+    """Clubs are made up for this test."""
+    for name, text in {"a.csv": "home;away\nA;B\n", "b.csv": "home;away\nC;D\n", "c.csv": "away;home\nF;E\n"}.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    found = csv_scan_by_name(spark, scratch_dir, {"home": [], "away": []})
+    assert sorted(map(tuple, found.collect())) == [("A", "B", "a.csv"), ("C", "D", "b.csv"), ("E", "F", "c.csv")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("InMemoryFileIndex(1 paths)") == 2 and "(2 paths)" not in plan
+
+
 def test_csv_scan_keeps_text(spark, scratch_dir):
     path = f"{scratch_dir}/clubs.csv"
     # made-up clubs for the test, with a quoted comma, a quote, a line break and spaces
